@@ -1,0 +1,42 @@
+"""Joins: dimension lookups with a checked broadcast, semi-joins and key checks."""
+
+from __future__ import annotations
+
+import logging
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+log = logging.getLogger(__name__)
+
+#: Largest side, in rows, that is ever broadcast.
+BROADCAST_ROW_LIMIT = 1_000_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Mark ``df`` for broadcast only after checking that it holds at most
+    ``max_rows`` rows; a larger side is returned unhinted so Spark (with AQE)
+    chooses a shuffle join instead."""
+    n = df.limit(max_rows + 1).count()
+    if n <= max_rows:
+        return F.broadcast(df)
+    log.info("side of %s+ rows is not broadcast", max_rows)
+    return df
+
+
+def enrich(left: DataFrame, right: DataFrame, on, how: str = "inner",
+           broadcast_right: bool = False) -> DataFrame:
+    """Equi-join a table to a dimension or a per-key aggregate."""
+    if broadcast_right:
+        right = bounded_broadcast(right)
+    return left.join(right, on, how)
+
+
+def keep_matching(df: DataFrame, other: DataFrame, on) -> DataFrame:
+    """Rows of ``df`` whose key occurs in ``other`` (semi-join)."""
+    return df.join(other, on, "left_semi")
+
+
+def drop_matching(df: DataFrame, other: DataFrame, on) -> DataFrame:
+    """Rows of ``df`` whose key does not occur in ``other`` (anti-join)."""
+    return df.join(other, on, "left_anti")
