@@ -81,3 +81,31 @@ def wide_ranks(df: DataFrame, by: Sequence[str], rank_col: str, value: str, n: i
     return df.groupBy(*by).agg(*[
         F.max(F.when(F.col(rank_col) == i, F.col(value))).alias(f"{prefix}_{i}")
         for i in range(1, n + 1)])
+
+
+def rolling_forward(df: DataFrame, keys: Sequence[str], order: Sequence[str],
+                    values: Sequence[str], following: int, bucket: Column,
+                    chunk: int = 4096) -> DataFrame:
+    """Null-skipping ``min_<v>`` and ``max_<v>`` over each row and the next
+    ``following`` rows of its group.
+
+    Rows get their position in the group (``dense_index`` style, via range
+    buckets), are cut into chunks of ``chunk`` positions, and the first
+    ``following`` rows of every chunk are copied into the chunk before it. Each
+    chunk's window then sees every frame it needs, so no group, however large,
+    lands in a single task.
+    """
+    one = df.withColumn("__one", F.lit(1))
+    pos = bucketed_prefix_sum(one, keys, order, ["__one"], bucket) \
+        .withColumnRenamed("__one_before", "__pos").drop("__one")
+    pos = pos.withColumn("__chunk", F.floor(F.col("__pos") / chunk))
+    own = pos.withColumn("__own", F.lit(True))
+    ahead = (pos.where((F.col("__pos") % chunk < following) & (F.col("__chunk") > 0))
+             .withColumn("__chunk", F.col("__chunk") - 1).withColumn("__own", F.lit(False)))
+    both = own.unionByName(ahead)
+    w = (Window.partitionBy(*keys, "__chunk").orderBy("__pos")
+         .rowsBetween(Window.currentRow, following))
+    out = both.select(*df.columns, "__own", *[
+        agg(F.col(v)).over(w).alias(f"{name}_{v}") for v in values
+        for name, agg in (("min", F.min), ("max", F.max))])
+    return out.where(F.col("__own")).drop("__own")

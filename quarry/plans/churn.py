@@ -191,9 +191,10 @@ def streams_quintile_churn(spark: SparkSession, data_dir: str, bins: int = 5) ->
                                                    F.array(*[F.lit(p) for p in probs])))
                      .alias("e")).scalar()
     n_bins = F.greatest(F.size(edges) - 1, F.lit(1))
-    inner = F.slice(edges, 2, bins + 1)
     v = F.col("num_streams").cast("double")
-    bin_ = F.least(F.size(F.filter(inner, lambda e: e < v)), n_bins - 1).cast("int")
+    below = sum(F.coalesce((F.try_element_at(edges, F.lit(i)) < v).cast("int"), F.lit(0))
+                for i in range(2, bins + 2))
+    bin_ = F.least(below, n_bins - 1).cast("int")
     counts = _band_counts(snap.select(bin_.alias("bin"), "is_subscriber"), "bin")
     grid = (snap.sparkSession.range(bins).select(F.col("id").cast("int").alias("bin"))
             .where(F.col("bin") < n_bins))
