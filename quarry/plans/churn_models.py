@@ -8,9 +8,7 @@ version in the model registry folder of the session's checkpoint root.
 from __future__ import annotations
 
 import json
-import math
 import time
-from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
@@ -25,7 +23,7 @@ from quarry.functions.hashing import uniform
 from quarry.operators import evaluation as ev
 from quarry.operators import learners
 from quarry.operators.sampling import random_index
-from quarry.plans.churn_features import CATEGORICAL, NUMERIC, cluster_features, feature_rows, \
+from quarry.plans.churn_features import NUMERIC, cluster_features, feature_rows, \
     fit_churn_features
 from quarry.plans.churn_sampling import SEED, churn_labelled, train_split
 from quarry.session import checkpoint_root, path_exists, work_dir
@@ -240,43 +238,42 @@ def training_log(spark: SparkSession, data_dir: str, iterations: int = 50) -> Da
 
 
 def churn_learning_curve(spark: SparkSession, data_dir: str, splits: int = 5,
-                         fractions=(0.1, 0.28, 0.46, 0.64, 0.82, 1.0),
-                         parallelism: int = 8) -> DataFrame:
+                         fractions=(0.1, 0.28, 0.46, 0.64, 0.82, 1.0)) -> DataFrame:
     """Train and test accuracy at six nested training sizes over shuffled splits.
 
-    Positions inside each split's training rows come from one distributed
-    index, so the nested sizes are prefixes of one random order; the 30 fits
-    run as concurrent Spark jobs.
+    Every (split, size) model is an unpenalised logistic regression; all 30 are
+    fitted together by ``fit_family``. Sizes are exact prefixes of one random
+    order of each split's training rows (a distributed index).
     """
-    v, _ = _vectors(spark, data_dir)
-    reps = v.select("*", F.explode(F.sequence(F.lit(0), F.lit(splits - 1))).alias("s"))
+    from quarry.operators import logistic_family as lf
+    df, fp = feature_rows(spark, data_dir)
+    base = df.select("customer_id", F.col("features").alias("x"), F.col("churn").alias("y"))
+    reps = base.select("*", F.explode(F.sequence(F.lit(0), F.lit(splits - 1))).alias("s"))
     reps = reps.withColumn("is_test", uniform(SEED + 10, "s", "customer_id") < 0.2)
-    idx = random_index(reps.where(~F.col("is_test")), ["s"], ["customer_id"], SEED + 20)
-    idx = idx.drop("__u").persist()
-    tests = reps.where(F.col("is_test")).persist()
-    sizes = {r["s"]: r["count"] for r in idx.groupBy("s").count().collect()}
-
-    def run(task):
-        s, f = task
-        part = idx.where((F.col("s") == s) & (F.col("__idx") < int(round(f * sizes[s]))))
-        model = LogisticRegression().fit(part)
-        return (s, f, int(round(f * sizes[s])),
-                binary_scores(model.transform(part))["accuracy"],
-                binary_scores(model.transform(tests.where(F.col("s") == s)))["accuracy"])
-
-    with ThreadPoolExecutor(parallelism) as pool:
-        out = list(pool.map(run, [(s, f) for s in range(splits) for f in fractions]))
-    rows = []
+    train = random_index(reps.where(~F.col("is_test")), ["s"], ["customer_id"], SEED + 20) \
+        .drop("__u")
+    rows = train.unionByName(reps.where(F.col("is_test")).withColumn("__idx", F.lit(-1).cast("long")))
+    sizes = {r["s"]: r["count"] for r in train.groupBy("s").count().collect()}
+    models = [(s, f, int(round(f * sizes[s]))) for s in range(splits) for f in fractions]
+    member = [(F.col("s") == s) & ~F.col("is_test") & (F.col("__idx") < k) for s, _, k in models]
+    held = [(F.col("s") == s) & F.col("is_test") for s, _, _ in models]
+    data = rows.select("x", "y", lf.weight_array(member).alias("w"),
+                       lf.mask_array(member).alias("m_train"),
+                       lf.mask_array(held).alias("m_test")).persist()
+    beta = lf.fit_family(data, [lf.Spec(0.0)] * len(models), len(fp.feature_names))
+    c_train = lf.confusion_by_model(data, beta, "m_train")
+    c_test = lf.confusion_by_model(data, beta, "m_test")
+    data.unpersist()
+    out = []
     for f in fractions:
-        r = [x for x in out if x[1] == f]
-        tr, te = [x[3] for x in r], [x[4] for x in r]
-        rows.append((float(f), int(round(np.mean([x[2] for x in r]))), float(np.mean(tr)),
-                     float(np.std(tr, ddof=1)), float(np.mean(te)), float(np.std(te, ddof=1))))
-    idx.unpersist()
-    tests.unpersist()
-    v.unpersist()
-    return spark.createDataFrame(rows, "fraction double, n_train bigint, train_mean double, "
-                                       "train_std double, test_mean double, test_std double")
+        idx = [i for i, m in enumerate(models) if m[1] == f]
+        tr = [lf.scores_from_confusion(c_train[i])["accuracy"] for i in idx]
+        te = [lf.scores_from_confusion(c_test[i])["accuracy"] for i in idx]
+        n = int(round(np.mean([models[i][2] for i in idx])))
+        out.append((float(f), n, float(np.mean(tr)), float(np.std(tr, ddof=1)),
+                    float(np.mean(te)), float(np.std(te, ddof=1))))
+    return spark.createDataFrame(out, "fraction double, n_train bigint, train_mean double, "
+                                      "train_std double, test_mean double, test_std double")
 
 
 def draw_settings(n: int, seed: int):
@@ -292,31 +289,41 @@ def draw_settings(n: int, seed: int):
 
 
 def churn_random_search(spark: SparkSession, data_dir: str, n_iter: int = 20, folds: int = 5,
-                        seed: int = SEED, parallelism: int = 8) -> DataFrame:
-    """Randomised search over logistic settings by cross-validated weighted F1."""
-    v, _ = _vectors(spark, data_dir)
-    train = _with_balanced_weights(v.where(F.col("split") == "train")).withColumn(
-        "fold", F.floor(uniform(seed + 3, "customer_id") * folds).cast("int")).persist()
-    sizes = {r["fold"]: r["count"] for r in train.groupBy("fold").count().collect()}
+                        seed: int = SEED) -> DataFrame:
+    """Randomised search over logistic settings by cross-validated weighted F1.
+
+    All settings × folds are fitted together by ``fit_family``, so the search
+    costs a few distributed passes rather than one job per optimiser step.
+    """
+    from quarry.operators import logistic_family as lf
+    df, fp = feature_rows(spark, data_dir)
+    train = df.where(F.col("split") == "train").select(
+        "customer_id", F.col("features").alias("x"), F.col("churn").alias("y"),
+        F.floor(uniform(seed + 3, "customer_id") * folds).cast("int").alias("fold"))
+    sizes = {r["y"]: r["count"] for r in train.groupBy("y").count().collect()}
     total = sum(sizes.values())
+    bal = F.lit(0.0)
+    for cls, n_cls in sizes.items():
+        bal = F.when(F.col("y") == cls, F.lit(total / (len(sizes) * n_cls))).otherwise(bal)
+    fold_n = {r["fold"]: r["count"] for r in train.groupBy("fold").count().collect()}
     settings = draw_settings(n_iter, seed)
-
-    def run(setting):
-        i, c, penalty, weight = setting
-        fs = []
+    specs, weights, masks = [], [], []
+    for _, c, penalty, weight in settings:
         for f in range(folds):
-            n = total - sizes.get(f, 0)
-            lr = logistic(c, n, penalty, "weight" if weight == "balanced" else None, 50)
-            model = lr.fit(train.where(F.col("fold") != f))
-            fs.append(binary_scores(model.transform(train.where(F.col("fold") == f)))
-                      ["weighted_f1"])
-        return (i, c, penalty, weight, float(np.mean(fs)), float(np.std(fs, ddof=1)))
-
-    with ThreadPoolExecutor(parallelism) as pool:
-        rows = list(pool.map(run, settings))
+            specs.append(lf.Spec(1.0 / (c * (total - fold_n.get(f, 0))), penalty))
+            inside = (F.col("fold") != f).cast("double")
+            weights.append(inside * (bal if weight == "balanced" else F.lit(1.0)))
+            masks.append(F.col("fold") == f)
+    data = train.select("x", "y", lf.weight_array(weights).alias("w"),
+                        lf.mask_array(masks).alias("m")).persist()
+    beta = lf.fit_family(data, specs, len(fp.feature_names))
+    conf = lf.confusion_by_model(data, beta, "m")
+    data.unpersist()
+    rows = []
+    for i, (sid, c, penalty, weight) in enumerate(settings):
+        fs = [lf.scores_from_confusion(conf[i * folds + f])["weighted_f1"] for f in range(folds)]
+        rows.append((sid, c, penalty, weight, float(np.mean(fs)), float(np.std(fs, ddof=1))))
     best = max(rows, key=lambda r: (r[4], -r[0]))[0]
-    train.unpersist()
-    v.unpersist()
     return spark.createDataFrame([(*r, r[0] == best) for r in rows],
                                  "id int, c double, penalty string, class_weight string, "
                                  "mean_score double, std_score double, best boolean")

@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.dates import epoch_micros_to_date, iso_week_monday
-from quarry.functions.hashing import uniform
 from quarry.operators import evaluation as ev
 from quarry.operators.clean import earliest_per_key, latest_per_key
 from quarry.operators.monitor import outlier_flag, robust_envelope, wasserstein

@@ -16,7 +16,6 @@ from pyspark.sql import types as T
 
 from quarry.plans.churn_models import score_requests
 from quarry.plans.predictions import parse_log
-from quarry.sources.tables import SCHEMAS
 
 REQUEST_SCHEMA = T.StructType([
     T.StructField("unique_id", T.StringType()), T.StructField("logged_at", T.TimestampType()),

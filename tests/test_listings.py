@@ -3,7 +3,6 @@
 import numpy as np
 import pytest
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import functions as F
 
 from quarry.plans import listings as L
 from quarry.plans.sql import load
