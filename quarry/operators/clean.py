@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -56,7 +56,7 @@ def missing_report(df: DataFrame, table_name: str) -> DataFrame:
                  F.col(f"m{i}").alias("missing"))
         for i, c in enumerate(df.columns)])).alias("s")
     long = counts.select(F.col("__rows").alias("row_count"), stack).select("row_count", "s.*")
-    from pyspark.sql import Window
+    # One row per column: the ranking window runs over the report, not the table.
     w = Window.orderBy(F.col("missing").desc(), F.col("column_name").asc())
     return long.select(
         F.lit(table_name).alias("table_name"), "column_name", "data_type", "row_count",

@@ -35,9 +35,22 @@ def _sigmoid(z):
     return 1.0 / (1.0 + np.exp(-np.clip(z, -35, 35)))
 
 
-def _pass(df: DataFrame, beta: np.ndarray, x: str, y: str, w: str):
+def _design(pdf: pd.DataFrame, x: str, views) -> list[np.ndarray]:
+    """Design matrices (intercept first): one, or one per view when ``x`` holds
+    an array of feature arrays."""
+    ones = np.ones(len(pdf))
+    if views is None:
+        return [np.column_stack([ones, np.stack(pdf[x].to_numpy())])]
+    nested = pdf[x].to_numpy()
+    n_views = len(nested[0])
+    return [np.column_stack([ones, np.stack([row[v] for row in nested])])
+            for v in range(n_views)]
+
+
+def _pass(df: DataFrame, beta: np.ndarray, x: str, y: str, w: str, views=None):
     """Sums over all rows of loss, weight, gradient and Hessian for every model."""
     m_count, p = beta.shape[1], beta.shape[0]
+    view_of = list(views) if views is not None else [0] * m_count
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         g = np.zeros((p, m_count))
@@ -47,16 +60,18 @@ def _pass(df: DataFrame, beta: np.ndarray, x: str, y: str, w: str):
         for pdf in batches:
             if not len(pdf):
                 continue
-            xs = np.column_stack([np.ones(len(pdf)), np.stack(pdf[x].to_numpy())])
+            mats = _design(pdf, x, views)
             ys = pdf[y].to_numpy().astype(float)
             ws = np.stack(pdf[w].to_numpy())
-            eta = xs @ beta
+            eta = np.column_stack([mats[view_of[m]] @ beta[:, m] for m in range(m_count)])
             prob = _sigmoid(eta)
             loss += (ws * (np.logaddexp(0.0, eta) - ys[:, None] * eta)).sum(0)
             sw += ws.sum(0)
-            g += xs.T @ (ws * (prob - ys[:, None]))
+            r = ws * (prob - ys[:, None])
             s = ws * prob * (1 - prob)
             for m in range(m_count):
+                xs = mats[view_of[m]]
+                g[:, m] += xs.T @ r[:, m]
                 h[m] += (xs * s[:, m:m + 1]).T @ xs
         yield pd.DataFrame({"g": [g.ravel().tolist()], "h": [h.ravel().tolist()],
                             "loss": [loss.tolist()], "sw": [sw.tolist()]})
@@ -87,17 +102,19 @@ def _l1_step(beta, g, h, lam, sweeps=100):
 
 
 def fit_family(df: DataFrame, specs: Sequence[Spec], dim: int, x: str = "x", y: str = "y",
-               w: str = "w", iterations: int = 25, tol: float = 1e-9) -> np.ndarray:
+               w: str = "w", iterations: int = 25, tol: float = 1e-9,
+               views: Sequence[int] | None = None) -> np.ndarray:
     """Fit every model; ``w`` is an array column with one weight per model (0 = not
-    a training row of that model). Returns coefficients, shape (dim + 1, models),
-    intercept first."""
+    a training row of that model). With ``views``, ``x`` holds one feature array
+    per view (all of length ``dim``) and model m uses view ``views[m]``.
+    Returns coefficients, shape (dim + 1, models), intercept first."""
     m_count = len(specs)
     beta = np.zeros((dim + 1, m_count))
     best_obj = np.full(m_count, np.inf)
     prev = beta.copy()
     data = df.select(x, y, w).persist()
     for _ in range(iterations):
-        loss, sw, g, h = _pass(data, beta, x, y, w)
+        loss, sw, g, h = _pass(data, beta, x, y, w, views)
         obj = np.zeros(m_count)
         new = beta.copy()
         for m, spec in enumerate(specs):
@@ -126,24 +143,25 @@ def fit_family(df: DataFrame, specs: Sequence[Spec], dim: int, x: str = "x", y:
     return beta
 
 
-def confusion_by_model(df: DataFrame, beta: np.ndarray, masks: str, x: str = "x", y: str = "y"
-                       ) -> np.ndarray:
+def confusion_by_model(df: DataFrame, beta: np.ndarray, masks: str, x: str = "x", y: str = "y",
+                       views: Sequence[int] | None = None) -> np.ndarray:
     """2 × 2 confusion counts per model over the rows its mask marks,
     shape (models, true, predicted)."""
     m_count = beta.shape[1]
+    view_of = list(views) if views is not None else [0] * m_count
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         c = np.zeros((m_count, 2, 2))
         for pdf in batches:
             if not len(pdf):
                 continue
-            xs = np.column_stack([np.ones(len(pdf)), np.stack(pdf[x].to_numpy())])
+            mats = _design(pdf, x, views)
             ys = pdf[y].to_numpy().astype(int)
             mk = np.stack(pdf[masks].to_numpy()).astype(bool)
-            pred = (xs @ beta > 0).astype(int)
             for m in range(m_count):
+                pred = (mats[view_of[m]] @ beta[:, m] > 0).astype(int)
                 sel = mk[:, m]
-                np.add.at(c[m], (ys[sel], pred[sel, m]), 1)
+                np.add.at(c[m], (ys[sel], pred[sel]), 1)
         yield pd.DataFrame({"c": [c.ravel().tolist()]})
 
     rows = df.select(x, y, masks).mapInPandas(run, "c array<double>").collect()

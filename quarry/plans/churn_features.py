@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from quarry.operators import stats
 from quarry.operators.features import FittedPreprocessor, fit_preprocessor
 from quarry.plans.churn_sampling import SEED, churn_labelled, train_split
+from quarry.session import materialize
 
 NUMERIC = ["age", "num_streams"]
 CATEGORICAL = ["country_name", "subscriber_type"]
@@ -41,6 +42,7 @@ def churn_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _train_vectors(spark, data_dir):
     df, fp = feature_rows(spark, data_dir)
+    df = materialize(df)
     train = df.where(F.col("split") == "train").select(
         "customer_id", array_to_vector("features").alias("features"),
         F.col("churn").cast("double").alias("label"))
@@ -137,6 +139,6 @@ def cluster_features(train: DataFrame, rows: DataFrame, k: int = 4, seed: int =
 def churn_cluster_features(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame:
     """Churn features extended with k-means membership and mixture probabilities."""
     df, _ = feature_rows(spark, data_dir)
-    v = df.withColumn("vec", array_to_vector("features"))
+    v = materialize(df.withColumn("vec", array_to_vector("features")))
     out = cluster_features(v.where(F.col("split") == "train"), v, k)
     return out.select("customer_id", "features", F.col("kmeans_cluster").cast("int"))

@@ -14,6 +14,7 @@ import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import (DecisionTreeClassifier, GBTClassifier, LinearSVC,
                                        LogisticRegression, RandomForestClassifier)
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorSlicer
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -23,10 +24,9 @@ from quarry.functions.hashing import uniform
 from quarry.operators import evaluation as ev
 from quarry.operators import learners
 from quarry.operators.sampling import random_index
-from quarry.plans.churn_features import NUMERIC, cluster_features, feature_rows, \
-    fit_churn_features
+from quarry.plans.churn_features import NUMERIC, feature_rows, fit_churn_features
 from quarry.plans.churn_sampling import SEED, churn_labelled, train_split
-from quarry.session import checkpoint_root, path_exists, work_dir
+from quarry.session import checkpoint_root, materialize, path_exists, work_dir
 
 MODEL_COLUMNS = ["country_name", "age", "subscriber_type", "num_streams"]
 
@@ -57,7 +57,7 @@ def binary_scores(pred: DataFrame, label: str = "label", prediction: str = "pred
 
 def _frame(spark, data_dir) -> DataFrame:
     snap = train_split(churn_labelled(spark, data_dir))
-    return snap.withColumn("label", F.col("churn").cast("double")).persist()
+    return materialize(snap.withColumn("label", F.col("churn").cast("double")))
 
 
 def logistic(c: float, n: int, penalty: str = "l2", weight: str | None = None,
@@ -106,17 +106,9 @@ def train_churn_model(spark: SparkSession, data_dir: str, version: str = "0.1",
     if path_exists(spark, f"{path}/metrics.json"):
         return spark.read.json(f"{path}/metrics.json")
     df = _frame(spark, data_dir)
-    train = df.where(F.col("split") == "train").withColumn(
-        "fold", F.floor(uniform(SEED + 1, "customer_id") * folds).cast("int"))
-    scores = {}
-    for c in cs:
-        fs = []
-        for f in range(folds):
-            fit_rows, val = train.where(F.col("fold") != f), train.where(F.col("fold") == f)
-            n = fit_rows.count()
-            model = _pipeline(fit_rows, logistic(c, n)).fit(fit_rows)
-            fs.append(binary_scores(model.transform(val))["weighted_f1"])
-        scores[c] = float(np.mean(fs))
+    train = materialize(df.where(F.col("split") == "train").withColumn(
+        "fold", F.floor(uniform(SEED + 1, "customer_id") * folds).cast("int")))
+    scores = _cv_scores(train, folds, cs)
     best = max(cs, key=lambda c: (scores[c], -c))
     n_train = train.count()
     holdout = _pipeline(train, logistic(best, n_train)).fit(train)
@@ -134,10 +126,39 @@ def train_churn_model(spark: SparkSession, data_dir: str, version: str = "0.1",
     out.coalesce(1).write.mode("overwrite").json(f"{path}/metrics.json")
     spark.createDataFrame([(json.dumps({"c": best, "cv": scores}),)], "settings string") \
         .coalesce(1).write.mode("overwrite").text(f"{path}/settings")
-    df.unpersist()
     return out
 
 
+def _cv_scores(train: DataFrame, folds: int, cs) -> dict[float, float]:
+    """Mean weighted F1 over folds per penalty; the preprocessing is refitted on
+    each fold's training rows, and all (penalty, fold) models are fitted together."""
+    from quarry.operators import logistic_family as lf
+    fps = [fit_churn_features(train.where(F.col("fold") != f)) for f in range(folds)]
+    dim = max(len(fp.feature_names) for fp in fps)
+
+    def padded(fp):
+        arr = fp.array()
+        extra = dim - len(fp.feature_names)
+        return F.concat(arr, F.array_repeat(F.lit(0.0), extra)) if extra else arr
+
+    sizes = {r["fold"]: r["count"] for r in train.groupBy("fold").count().collect()}
+    total = sum(sizes.values())
+    specs, views, weights, masks = [], [], [], []
+    for c in cs:
+        for f in range(folds):
+            specs.append(lf.Spec(1.0 / (c * (total - sizes.get(f, 0)))))
+            views.append(f)
+            weights.append((F.col("fold") != f).cast("double"))
+            masks.append(F.col("fold") == f)
+    data = materialize(train.select(F.array(*[padded(fp) for fp in fps]).alias("x"),
+                                    F.col("churn").alias("y"), lf.weight_array(weights).alias("w"),
+                                    lf.mask_array(masks).alias("m")))
+    beta = lf.fit_family(data, specs, dim, views=views)
+    conf = lf.confusion_by_model(data, beta, "m", views=views)
+    return {c: float(np.mean([lf.scores_from_confusion(conf[i * folds + f])["weighted_f1"]
+                              for f in range(folds)])) for i, c in enumerate(cs)}
+
+
 def churn_model_train(spark: SparkSession, data_dir: str, version: str = "0.1") -> DataFrame:
     """Select, report, refit and save the churn classifier under a version."""
     return train_churn_model(spark, data_dir, version).select("model_version", "metric", "value")
@@ -204,8 +225,8 @@ def flip_rate(spark: SparkSession, data_dir: str, version: str = "0.1") -> DataF
 
 def _vectors(spark, data_dir):
     df, fp = feature_rows(spark, data_dir)
-    v = df.select("customer_id", "split", array_to_vector("features").alias("features"),
-                  F.col("churn").cast("double").alias("label")).persist()
+    v = materialize(df.select("customer_id", "split", array_to_vector("features").alias("features"),
+                              F.col("churn").cast("double").alias("label")))
     return v, fp
 
 
@@ -231,7 +252,6 @@ def training_log(spark: SparkSession, data_dir: str, iterations: int = 50) -> Da
     r = both.agg(*aggs).first()
     rows = [(i + 1, float(r[f"l{i}"]), float(r[f"a{i}"] or 0.0)) for i in range(len(weights))]
     best = max(rows, key=lambda x: (x[2], -x[0]))[0]
-    v.unpersist()
     return spark.createDataFrame([(i, lo, a, i == best) for i, lo, a in rows],
                                  "iteration int, train_loss double, validation_accuracy double, "
                                  "best boolean")
@@ -257,13 +277,12 @@ def churn_learning_curve(spark: SparkSession, data_dir: str, splits: int = 5,
     models = [(s, f, int(round(f * sizes[s]))) for s in range(splits) for f in fractions]
     member = [(F.col("s") == s) & ~F.col("is_test") & (F.col("__idx") < k) for s, _, k in models]
     held = [(F.col("s") == s) & F.col("is_test") for s, _, _ in models]
-    data = rows.select("x", "y", lf.weight_array(member).alias("w"),
-                       lf.mask_array(member).alias("m_train"),
-                       lf.mask_array(held).alias("m_test")).persist()
+    data = materialize(rows.select("x", "y", lf.weight_array(member).alias("w"),
+                                   lf.mask_array(member).alias("m_train"),
+                                   lf.mask_array(held).alias("m_test")))
     beta = lf.fit_family(data, [lf.Spec(0.0)] * len(models), len(fp.feature_names))
     c_train = lf.confusion_by_model(data, beta, "m_train")
     c_test = lf.confusion_by_model(data, beta, "m_test")
-    data.unpersist()
     out = []
     for f in fractions:
         idx = [i for i, m in enumerate(models) if m[1] == f]
@@ -314,11 +333,10 @@ def churn_random_search(spark: SparkSession, data_dir: str, n_iter: int = 20, fo
             inside = (F.col("fold") != f).cast("double")
             weights.append(inside * (bal if weight == "balanced" else F.lit(1.0)))
             masks.append(F.col("fold") == f)
-    data = train.select("x", "y", lf.weight_array(weights).alias("w"),
-                        lf.mask_array(masks).alias("m")).persist()
+    data = materialize(train.select("x", "y", lf.weight_array(weights).alias("w"),
+                                    lf.mask_array(masks).alias("m")))
     beta = lf.fit_family(data, specs, len(fp.feature_names))
     conf = lf.confusion_by_model(data, beta, "m")
-    data.unpersist()
     rows = []
     for i, (sid, c, penalty, weight) in enumerate(settings):
         fs = [lf.scores_from_confusion(conf[i * folds + f])["weighted_f1"] for f in range(folds)]
@@ -358,7 +376,7 @@ def _predicted_country(model, labels, rows: DataFrame) -> DataFrame:
 
 def country_impute_by_model(spark: SparkSession, data_dir: str, cs=(0.1, 1.0, 10.0)) -> DataFrame:
     """One completed copy of the churn table's countries per penalty value."""
-    snap = churn_labelled(spark, data_dir).persist()
+    snap = materialize(churn_labelled(spark, data_dir))
     known = snap.where(F.col("country_name").isNotNull())
     missing = snap.where(F.col("country_name").isNull())
     parts = []
@@ -379,7 +397,7 @@ def country_impute_by_model(spark: SparkSession, data_dir: str, cs=(0.1, 1.0, 10
 def impute_score(spark: SparkSession, data_dir: str, n: int = 50, seed: int = SEED) -> DataFrame:
     """Hide n known countries at random, fill them, and score against the truth."""
     known = churn_labelled(spark, data_dir).where(F.col("country_name").isNotNull())
-    idx = random_index(known, [], ["customer_id"], seed).persist()
+    idx = materialize(random_index(known, [], ["customer_id"], seed))
     hidden, rest = idx.where(F.col("__idx") < n), idx.where(F.col("__idx") >= n)
     top = rest.groupBy("country_name").count().orderBy(F.col("count").desc(),
                                                         F.col("country_name")).first()[0]
@@ -394,7 +412,6 @@ def impute_score(spark: SparkSession, data_dir: str, n: int = 50, seed: int = SE
         per = rep.where(F.col("label").isin(truths)).agg(F.avg("f1")).first()[0]
         correct = df.where(F.col("truth") == F.col("filled")).count()
         rows.append((name, n, correct, correct / n, float(per or 0.0)))
-    idx.unpersist()
     return spark.createDataFrame(rows, "method string, hidden bigint, correct bigint, "
                                        "accuracy double, macro_f1 double")
 
@@ -437,7 +454,6 @@ def churn_ensembles(spark: SparkSession, data_dir: str) -> DataFrame:
     rows += _metric_rows("bagging", binary_scores(bag))
     gbt = GBTClassifier(seed=SEED).fit(train)
     rows += _metric_rows("gbt", binary_scores(gbt.transform(test)))
-    v.unpersist()
     return spark.createDataFrame(rows, "model string, metric string, value double")
 
 
@@ -450,17 +466,16 @@ def churn_rbf_svm(spark: SparkSession, data_dir: str, n_features: int = 300, c:
     tr = learners.fourier_features(train, d, n_features, gamma, SEED)
     te = learners.fourier_features(test, d, n_features, gamma, SEED)
     n = train.count()
-    model = LinearSVC(featuresCol="rff", regParam=1.0 / (c * n), maxIter=200).fit(tr)
+    model = LinearSVC(featuresCol="rff", regParam=1.0 / (c * n), maxIter=60).fit(materialize(tr))
     rows = _metric_rows("rbf_svm", binary_scores(model.transform(te)))
-    v.unpersist()
     return spark.createDataFrame([(k, val) for _, k, val in rows], "metric string, value double")
 
 
 def churn_mlp(spark: SparkSession, data_dir: str, hidden=(16, 8), epochs: int = 80) -> DataFrame:
     """ReLU network (16, 8) with a softmax output; best epoch chosen on a validation slice."""
     df, fp = feature_rows(spark, data_dir)
-    rows = df.select("customer_id", "split", F.col("features").alias("x"),
-                     F.col("churn").alias("y")).persist()
+    rows = materialize(df.select("customer_id", "split", F.col("features").alias("x"),
+                                 F.col("churn").alias("y")))
     train = rows.where(F.col("split") == "train").withColumn(
         "is_val", uniform(SEED + 4, "customer_id") < 0.2)
     fit_rows, val = train.where(~F.col("is_val")), train.where(F.col("is_val"))
@@ -472,7 +487,6 @@ def churn_mlp(spark: SparkSession, data_dir: str, hidden=(16, 8), epochs: int =
         "prediction", (F.col("p1") >= 0.5).cast("double")).withColumn("label", F.col("y"))
     s = binary_scores(scored)
     loss = ev.log_loss(scored, "y", "p1").first()["log_loss"]
-    rows.unpersist()
     out = [("accuracy", s["accuracy"]), ("weighted_f1", s["weighted_f1"]),
            ("log_loss", float(loss)), ("best_epoch", float(best_epoch)),
            ("majority_share", s["majority_share"])]
@@ -512,11 +526,20 @@ def _classifier(name: str, weight: str | None, n: int):
         rf = RandomForestClassifier(seed=SEED)
         return rf.setWeightCol(weight) if weight else rf
     if name == "linear_svm":
-        svm = LinearSVC(regParam=1.0 / n, maxIter=100)
+        svm = LinearSVC(regParam=1.0 / n, maxIter=50)
         return svm.setWeightCol(weight) if weight else svm
     raise ValueError(name)
 
 
+def _with_membership(km, df: DataFrame, k: int) -> DataFrame:
+    """Features extended with one-hot k-means membership (width fixed at k)."""
+    onehot = F.transform(F.sequence(F.lit(0), F.lit(k - 1)),
+                         lambda i: F.when(i == F.col("__km"), 1.0).otherwise(0.0))
+    out = km.transform(df)
+    return out.withColumn("features", array_to_vector(F.concat(vector_to_array("features"),
+                                                               onehot))).drop("__km")
+
+
 def churn_compare_models(spark: SparkSession, data_dir: str,
                          samplers=("none", "class_weights", "oversample", "smote")) -> DataFrame:
     """Accuracy, weighted F1, churn recall and majority share on one holdout for
@@ -525,23 +548,17 @@ def churn_compare_models(spark: SparkSession, data_dir: str,
     rows = []
     for sampler in samplers:
         tr, weight = _sampled(train, sampler)
-        tr = tr.persist()
+        tr = materialize(tr)
         n = tr.count()
+        km = KMeans(k=4, seed=SEED, featuresCol="features", predictionCol="__km").fit(tr)
         for name in ("logistic", "random_forest", "linear_svm", "logistic_kmeans"):
             fit_rows, hold = tr, test
             if name == "logistic_kmeans":
-                fit_rows = cluster_features(tr.withColumn("vec", F.col("features")),
-                                            tr.withColumn("vec", F.col("features")), 4) \
-                    .withColumn("features", array_to_vector("features"))
-                hold = cluster_features(tr.withColumn("vec", F.col("features")),
-                                        test.withColumn("vec", F.col("features")), 4) \
-                    .withColumn("features", array_to_vector("features"))
+                fit_rows, hold = _with_membership(km, tr, 4), _with_membership(km, test, 4)
             model = _classifier(name, weight, n).fit(fit_rows)
             s = binary_scores(model.transform(hold))
             rows += [(name, sampler, k, float(s[k])) for k in
                      ("accuracy", "weighted_f1", "recall_churn", "majority_share")]
-        tr.unpersist()
-    v.unpersist()
     return spark.createDataFrame(rows, "model string, sampler string, metric string, value double")
 
 

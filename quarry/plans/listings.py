@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from quarry.operators.clean import drop_empty_columns, empty_columns, latest_per_key
 from quarry.operators.geo import radius_join
 from quarry.operators.windows import top_n_per_group, wide_ranks
-from quarry.session import work_dir
+from quarry.session import materialize, work_dir
 from quarry.sources.tables import Tables
 
 SEED = 42
@@ -152,7 +152,7 @@ def _kmeans(vectors: DataFrame, k: int, seed: int = SEED):
 
 
 def clusters_from(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
-    vec = profile_vectors(venue_profile(venues_from(spark, data_dir))).persist()
+    vec = materialize(profile_vectors(venue_profile(venues_from(spark, data_dir))))
     out = _kmeans(vec, k).transform(vec).select("neighborhood",
                                                  F.col("cluster").cast("int"))
     return out
@@ -166,7 +166,7 @@ def neighbourhood_clusters(spark: SparkSession, data_dir: str, k: int = 5) -> Da
 def cluster_sweep_k(spark: SparkSession, data_dir: str, ks=range(2, 9)) -> DataFrame:
     """Inertia and silhouette of neighbourhood k-means for each k."""
     from pyspark.ml.functions import vector_to_array
-    vec = profile_vectors(venue_profile(venues_from(spark, data_dir))).persist()
+    vec = materialize(profile_vectors(venue_profile(venues_from(spark, data_dir))))
     rows = []
     for k in ks:
         labelled = _kmeans(vec, k).transform(vec)
@@ -181,7 +181,6 @@ def cluster_sweep_k(spark: SparkSession, data_dir: str, ks=range(2, 9)) -> DataF
         sq = sum((F.col("x")[i] - F.col(f"m{i}")) ** 2 for i in range(width))
         inertia = j.agg(F.sum(sq)).first()[0]
         rows.append((int(k), float(inertia), float(sil)))
-    vec.unpersist()
     return spark.createDataFrame(rows, "k int, inertia double, silhouette double")
 
 

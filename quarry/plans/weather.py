@@ -17,7 +17,7 @@ from quarry.operators import evaluation as ev
 from quarry.operators import regression as ls
 from quarry.operators.sampling import bernoulli_sample, dense_index, hash_split
 from quarry.operators.windows import rolling_forward
-from quarry.session import work_dir
+from quarry.session import materialize, work_dir
 from quarry.sources.tables import Tables
 
 MEASURES = ["wind_speed", "wind_direction", "station_pressure", "precip", "relative_humidity",
@@ -361,9 +361,8 @@ def temperature_density(spark: SparkSession, data_dir: str, points: int = 50) ->
 def weather_wind_gbt(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gradient-boosted and random-forest regression of wind speed on the time holdout."""
     from quarry.operators.models import assemble, metric_table, regressor
-    df = assemble(clean_from(spark, data_dir), WIND_FEATURES)
+    df = materialize(assemble(clean_from(spark, data_dir), WIND_FEATURES))
     train, test = _split_time(df)
-    train = train.persist()
     mean = train.agg(F.avg("wind_speed")).first()[0]
     base = ev.regression_metrics(test.select("wind_speed", F.lit(mean).alias("p")),
                                  "wind_speed", "p").first()["rmse"]
@@ -373,7 +372,6 @@ def weather_wind_gbt(spark: SparkSession, data_dir: str) -> DataFrame:
         m = ev.regression_metrics(model.transform(test), "wind_speed", "prediction").first()
         rows += [(name, "rmse", m["rmse"]), (name, "mae", m["mae"]), (name, "r2", m["r2"]),
                  (name, "baseline_rmse", base)]
-    train.unpersist()
     return metric_table(spark, rows, "model string, metric string, value double")
 
 
@@ -389,12 +387,10 @@ def wind_direction_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     df = clean_from(spark, data_dir).where(F.col("wind_direction") >= 0)
     df = Bucketizer(splits=[0.0, 180.0, float("inf")], inputCol="wind_direction",
                     outputCol="label").transform(df)
-    df = assemble(df, DIRECTION_FEATURES)
+    df = materialize(assemble(df, DIRECTION_FEATURES))
     train, test = _split_time(df)
-    train = train.persist()
     rows = []
     for name in ("logistic", "random_forest", "gbt"):
         scores = classification_scores(classifier(name).fit(train).transform(test))
         rows += [(name, k, v) for k, v in scores.items()]
-    train.unpersist()
     return metric_table(spark, rows, "model string, metric string, value double")

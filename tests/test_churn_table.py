@@ -28,3 +28,8 @@ def test_written_target_is_keyed(spark, sf001):
 def test_exact_analyses(spark, sf001, name):
     df = getattr(churn, name)(spark, sf001)
     assert_same(df, duck(sf001), load(name))
+
+
+def test_missing_report_matches_sql(spark, sf001):
+    from quarry.plans import profiling
+    assert_same(profiling.missing_report(spark, sf001), duck(sf001), load("missing_report"))
