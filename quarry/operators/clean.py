@@ -86,3 +86,18 @@ def drop_empty_columns(df: DataFrame) -> DataFrame:
 def count_repeats(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Key values that occur on more than one row, with their row count."""
     return df.groupBy(*keys).count().where(F.col("count") > 1)
+
+
+def recode(col: Column, mapping: dict, fallback: Column | None = None) -> Column:
+    """Map values through ``mapping``; other values keep ``fallback`` (default: the value)."""
+    out = None
+    for old, new in mapping.items():
+        cond = col.isNull() if old is None else col == F.lit(old)
+        out = F.when(cond, F.lit(new)) if out is None else out.when(cond, F.lit(new))
+    rest = col if fallback is None else fallback
+    return rest if out is None else out.otherwise(rest)
+
+
+def replace_sentinel(col: Column, sentinel, replacement: Column) -> Column:
+    """Replace a sentinel value (such as "Not assigned") by another column's value."""
+    return F.coalesce(F.nullif(col, F.lit(sentinel)), replacement)

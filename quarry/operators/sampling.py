@@ -122,3 +122,30 @@ def assign_batches(df: DataFrame, order: str, size: int) -> DataFrame:
     idx = dense_index(df, [], [order], bucket)
     return idx.withColumn("batch", F.floor(F.col("__idx") / size).cast("int")) \
         .withColumn("slot", (F.col("__idx") % size).cast("int")).drop("__idx")
+
+
+def interleave_split(df: DataFrame, label: str, order: str, positive, n_train: int,
+                     key: Sequence[str] | None = None) -> DataFrame:
+    """Alternate the two classes (positives first), each in ``order``; the first
+    ``n_train`` positions train, the rest test. ``position`` = 2 × rank + offset."""
+    key = list(key or [order])
+    rng = df.agg(F.struct(F.min(order).alias("lo"), F.max(order).alias("hi")).alias("r")).scalar()
+    span = (rng["hi"] - rng["lo"] + 1).cast("double")
+    bucket = F.floor((F.col(order) - rng["lo"]) / span * BUCKETS)
+    idx = dense_index(df, [label], [order, *[k for k in key if k != order]], bucket)
+    offset = F.when(F.col(label) == F.lit(positive), 0).otherwise(1)
+    pos = idx.withColumn("position", (2 * F.col("__idx") + offset).cast("long")).drop("__idx")
+    return pos.withColumn("split", F.when(F.col("position") < n_train, "train").otherwise("test"))
+
+
+def thin_points(df: DataFrame, x: str, y: str, min_distance: float, key: str) -> DataFrame:
+    """Keep one point per grid cell of side ``min_distance`` on min-max scaled
+    coordinates (the point with the smallest key), so kept points are spread out."""
+    r = df.agg(F.struct(F.min(x).alias("x0"), F.max(x).alias("x1"), F.min(y).alias("y0"),
+                        F.max(y).alias("y1")).alias("r")).scalar()
+    sx = (F.col(x) - r["x0"]) / F.greatest(r["x1"] - r["x0"], F.lit(1e-300))
+    sy = (F.col(y) - r["y0"]) / F.greatest(r["y1"] - r["y0"], F.lit(1e-300))
+    cells = df.withColumn("__cx", F.floor(sx / min_distance)).withColumn(
+        "__cy", F.floor(sy / min_distance))
+    best = cells.groupBy("__cx", "__cy").agg(F.min(key).alias(key))
+    return df.join(best.select(key), key, "left_semi")

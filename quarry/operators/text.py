@@ -36,9 +36,14 @@ def clean_tokens(text: Column, stop_words: Sequence[str] = STOP_WORDS) -> Column
 
 
 def term_frequencies(tokens: DataFrame, doc: str = "doc_id", col: str = "tokens") -> DataFrame:
-    """(doc, term, count) for every term occurring in a document."""
-    return tokens.select(doc, F.explode(col).alias("term")).groupBy(doc, "term").agg(
-        F.count(F.lit(1)).alias("count"))
+    """(doc, term, count) for every term occurring in a document.
+
+    The explicit NULL filter keeps every use of this frame identical, so Spark
+    reuses one shuffle (and one tokenising scan) for the counts and the
+    vocabulary built from them.
+    """
+    return tokens.select(doc, F.explode(col).alias("term")).where(F.col("term").isNotNull()) \
+        .groupBy(doc, "term").agg(F.count(F.lit(1)).alias("count"))
 
 
 def vocabulary(tf: DataFrame, n_docs: Column, min_df: int = 2, max_df: float = 0.95,
