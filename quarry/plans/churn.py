@@ -51,12 +51,13 @@ def play_summary(streams: DataFrame) -> DataFrame:
     planned by Spark with a first shuffle on (customer_id, stream_id), which
     spreads a heavy customer over many tasks.
     """
-    stopped = (F.col("subscription_stopped") == 1).cast("int")
+    stopped = (F.col("subscription_stopped") == 1).cast("long")
+    # (date, stopped) packed into one long, so the maximum is a hash aggregate.
+    last = F.unix_date("date").cast("long") * 2 + stopped
     agg = streams.groupBy("customer_id").agg(
-        F.max(F.struct(F.col("date"), stopped.alias("stopped"))).alias("last"),
-        F.count_distinct("stream_id").alias("num_streams"))
+        F.max(last).alias("last"), F.count_distinct("stream_id").alias("num_streams"))
     return agg.select("customer_id",
-                      F.when(F.col("last.stopped") == 1, 0).otherwise(1).cast("int")
+                      F.when(F.col("last") % 2 == 1, 0).otherwise(1).cast("int")
                       .alias("is_subscriber"),
                       "num_streams")
 
