@@ -119,7 +119,7 @@ def build_target(spark: SparkSession, data_dir: str, target: str | None = None,
         t.streams.where(F.col("stream_id").isNull()).count())
     result = snapshot(subs, t.countries, t.invoices, t.invoice_items, t.streams, as_of)
     target = target or work_dir(spark, "subscriber_target")
-    result.write.mode("overwrite").parquet(target)
+    result.write.mode("errorifexists").parquet(target)
     written = spark.read.parquet(target)
     check = written.agg(F.count(F.lit(1)).alias("rows"),
                         F.count_distinct("customer_id").alias("ids")).first()

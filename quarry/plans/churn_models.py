@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 import time
+import uuid
 
 import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
@@ -26,7 +27,8 @@ from quarry.operators import learners
 from quarry.operators.sampling import random_index
 from quarry.plans.churn_features import NUMERIC, feature_rows, fit_churn_features
 from quarry.plans.churn_sampling import SEED, churn_labelled, train_split
-from quarry.session import checkpoint_root, materialize, path_exists, work_dir
+from quarry.session import (checkpoint_root, list_dirs, materialize, path_exists, work_dir,
+                            write_marker)
 
 MODEL_COLUMNS = ["country_name", "age", "subscriber_type", "num_streams"]
 
@@ -89,10 +91,18 @@ def registry(spark: SparkSession, version: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/quarry/models/churn/{version}"
 
 
+def _saved(spark: SparkSession, version: str) -> str | None:
+    """The committed folder of a version: the first attempt that finished."""
+    root = registry(spark, version)
+    done = [d for d in list_dirs(spark, root) if path_exists(spark, f"{root}/{d}/_COMMITTED")]
+    return f"{root}/{done[0]}" if done else None
+
+
 def load_churn_model(spark: SparkSession, version: str) -> PipelineModel:
-    path = registry(spark, version)
-    if not path_exists(spark, f"{path}/model"):
-        raise FileNotFoundError(f"churn model version {version!r} is not saved at {path}")
+    path = _saved(spark, version)
+    if path is None:
+        raise FileNotFoundError(
+            f"churn model version {version!r} is not saved under {registry(spark, version)}")
     return PipelineModel.load(f"{path}/model")
 
 
@@ -102,9 +112,10 @@ def train_churn_model(spark: SparkSession, data_dir: str, version: str = "0.1",
 
     A saved model of the version is reused instead of training again.
     """
-    path = registry(spark, version)
-    if path_exists(spark, f"{path}/metrics.json"):
-        return spark.read.json(f"{path}/metrics.json")
+    saved = _saved(spark, version)
+    if saved is not None:
+        return spark.read.json(f"{saved}/metrics.json")
+    path = f"{registry(spark, version)}/attempt-{uuid.uuid4().hex[:8]}"
     df = _frame(spark, data_dir)
     train = materialize(df.where(F.col("split") == "train").withColumn(
         "fold", F.floor(uniform(SEED + 1, "customer_id") * folds).cast("int")))
@@ -117,15 +128,16 @@ def train_churn_model(spark: SparkSession, data_dir: str, version: str = "0.1",
     s = binary_scores(pred)
     auc = ev.roc_auc(pred.withColumn("p1", vector_to_array("probability")[1]), "label", "p1") \
         .first()["auc"]
-    holdout.write().overwrite().save(f"{path}/holdout")
+    holdout.save(f"{path}/holdout")
     final = _pipeline(df, logistic(best, df.count())).fit(df)
-    final.write().overwrite().save(f"{path}/model")
+    final.save(f"{path}/model")
     rows = [(version, "accuracy", s["accuracy"]), (version, "weighted_f1", s["weighted_f1"]),
             (version, "roc_auc", float(auc)), (version, "majority_share", s["majority_share"])]
     out = spark.createDataFrame(rows, "model_version string, metric string, value double")
-    out.coalesce(1).write.mode("overwrite").json(f"{path}/metrics.json")
+    out.coalesce(1).write.mode("errorifexists").json(f"{path}/metrics.json")
     spark.createDataFrame([(json.dumps({"c": best, "cv": scores}),)], "settings string") \
-        .coalesce(1).write.mode("overwrite").text(f"{path}/settings")
+        .coalesce(1).write.mode("errorifexists").text(f"{path}/settings")
+    write_marker(spark, f"{path}/_COMMITTED", version)
     return out
 
 

@@ -105,9 +105,9 @@ def parse_job(spark: SparkSession, data_dir: str, out_dir: str | None = None):
     """Parse the log, write the quarantine table and report the counts."""
     raw = Tables(spark, data_dir).prediction_log
     out_dir = out_dir or work_dir(spark, "prediction_log_parse")
-    quarantine(raw).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    quarantine(raw).write.mode("errorifexists").parquet(f"{out_dir}/quarantine")
     parsed = parse_log(raw)
-    parsed.write.mode("overwrite").parquet(f"{out_dir}/parsed")
+    parsed.write.mode("errorifexists").parquet(f"{out_dir}/parsed")
     result = spark.read.parquet(f"{out_dir}/parsed")
     q = spark.read.parquet(f"{out_dir}/quarantine").count()
     readable = raw.count() - q

@@ -75,7 +75,7 @@ def files_per_label(images: DataFrame) -> DataFrame:
     return images.groupBy("label").agg(F.count(F.lit(1)).alias("files"))
 
 
-def write_table(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "overwrite",
+def write_table(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "errorifexists",
                 partition_by=(), header: bool = True) -> None:
     """Write a table as Parquet or CSV (CSV with a header row)."""
     w = df.write.mode(mode)

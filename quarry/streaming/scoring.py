@@ -29,7 +29,7 @@ def write_requests(spark: SparkSession, data_dir: str, out: str, parts: int = 4)
     from quarry.sources.tables import Tables
     parsed = parse_log(Tables(spark, data_dir).prediction_log)
     parsed.select(*[f.name for f in REQUEST_SCHEMA.fields]).repartition(parts) \
-        .write.mode("overwrite").parquet(out)
+        .write.mode("errorifexists").parquet(out)
 
 
 def valid_request(df: DataFrame) -> F.Column:
