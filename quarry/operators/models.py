@@ -77,6 +77,6 @@ def positive_probability(pred: DataFrame, prob: str = "probability", out: str =
 
 
 def metric_table(spark, rows: Sequence[tuple], schema: str) -> DataFrame:
-    return spark.createDataFrame([tuple(float(x) if isinstance(x, (int, float)) and not
-                                        isinstance(x, bool) and i == len(r) - 1 else x
-                                        for i, x in enumerate(r)) for r in rows], schema)
+    """Rows whose last field is a metric value, as a DataFrame with a double value."""
+    return spark.createDataFrame(
+        [(*r[:-1], None if r[-1] is None else float(r[-1])) for r in rows], schema)
