@@ -54,3 +54,7 @@ def test_resampled_batches_have_exact_class_counts(spark, sf001):
     for b, p in enumerate([0.1, 0.3, 0.5, 0.7, 0.9], start=1):
         assert counts[(b, 1)] == round(p * 200)
         assert counts[(b, 0)] == round((1 - p) * 200)
+
+
+def test_log_partitions_match_sql(spark, sf001):
+    assert_same(P.prediction_log_write(spark, sf001), duck(sf001), load("prediction_log_write"))
