@@ -31,10 +31,6 @@ def log_gamma(x) -> Column:
     return F.reflect(F.lit(_GAMMA), F.lit("logGamma"), _d(x)).cast("double")
 
 
-def regularized_gamma_q(a, x) -> Column:
-    return F.reflect(F.lit(_GAMMA), F.lit("regularizedGammaQ"), _d(a), _d(x)).cast("double")
-
-
 def erfc(x) -> Column:
     return F.reflect(F.lit(_ERF), F.lit("erfc"), _d(x)).cast("double")
 
@@ -48,11 +44,6 @@ def normal_sf(z) -> Column:
     return F.lit(0.5) * erfc(_d(z) / F.lit(math.sqrt(2.0)))
 
 
-def normal_pdf(z) -> Column:
-    z = _d(z)
-    return F.exp(-z * z / 2) / F.lit(math.sqrt(2 * math.pi))
-
-
 def t_two_sided_p(t, df) -> Column:
     """Two-sided p-value of a t statistic with ``df`` degrees of freedom."""
     t, df = _d(t), _d(df)

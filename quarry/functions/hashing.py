@@ -17,15 +17,3 @@ def uniform(seed: int, *keys: Column | str) -> Column:
     """A number in [0, 1) from a 64-bit hash of the seed and the keys."""
     h = F.xxhash64(F.lit(int(seed)), *[F.col(k) if isinstance(k, str) else k for k in keys])
     return F.shiftrightunsigned(h, 11).cast("double") / F.lit(_TWO_53)
-
-
-def poisson_one(u: Column) -> Column:
-    """Inverse CDF of Poisson(1) applied to a uniform draw (weights of a bootstrap)."""
-    import math
-    cdf, term, expr = 0.0, math.exp(-1.0), None
-    for k in range(0, 16):
-        cdf += term
-        term /= (k + 1)
-        cond = u < F.lit(cdf)
-        expr = F.when(cond, F.lit(k)) if expr is None else expr.when(cond, F.lit(k))
-    return expr.otherwise(F.lit(16))

@@ -83,11 +83,6 @@ def drop_empty_columns(df: DataFrame) -> DataFrame:
     return df.select(*[F.col(f"`{c}`") for c in df.columns if c not in empty])
 
 
-def count_repeats(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Key values that occur on more than one row, with their row count."""
-    return df.groupBy(*keys).count().where(F.col("count") > 1)
-
-
 def recode(col: Column, mapping: dict, fallback: Column | None = None) -> Column:
     """Map values through ``mapping``; other values keep ``fallback`` (default: the value)."""
     out = None

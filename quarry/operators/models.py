@@ -13,7 +13,6 @@ from pyspark.ml import Estimator
 from pyspark.ml.classification import (GBTClassifier, LinearSVC, LogisticRegression,
                                        RandomForestClassifier)
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,10 +27,6 @@ def assemble(df: DataFrame, cols: Sequence[str], out: str = "features") -> DataF
         .transform(df)
 
 
-def as_vector(df: DataFrame, array_col: str = "features", out: str = "features") -> DataFrame:
-    return df.withColumn(out, array_to_vector(F.col(array_col)))
-
-
 def classifier(name: str, label: str = "label", features: str = "features",
                weight: str | None = None, seed: int = SEED, **params) -> Estimator:
     """A binary or multiclass classifier by name."""
@@ -71,11 +66,6 @@ def classification_scores(pred: DataFrame, label: str = "label",
             "majority_share": float(maj) / float(acc["n"])}
 
 
-def positive_probability(pred: DataFrame, prob: str = "probability", out: str = "p1"
-                         ) -> DataFrame:
-    return pred.withColumn(out, vector_to_array(F.col(prob))[1])
-
-
 def metric_table(spark, rows: Sequence[tuple], schema: str) -> DataFrame:
     """Rows whose last field is a metric value, as a DataFrame with a double value."""
     return spark.createDataFrame(

@@ -15,7 +15,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.functions.dates import age_in_years, parse_two_digit_date
+from quarry.functions.dates import (age_in_years, parse_two_digit_date, weekday_monday0,
+                                   weekend_flag)
 from quarry.functions.strings import full_name
 from quarry.operators.clean import earliest_per_key
 from quarry.operators.joins import bounded_broadcast
@@ -316,9 +317,9 @@ def customer_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def play_weekday_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plays per weekday (Monday 0) with the project's weekend flag, Friday included."""
     plays = Tables(spark, data_dir).streams.where(F.col("stream_id").isNotNull()).distinct()
-    wd = F.weekday("date").cast("int")
+    wd = weekday_monday0("date").cast("int")
     counts = plays.groupBy(wd.alias("weekday")).agg(
         F.count(F.lit(1)).alias("plays"), F.count_distinct("customer_id").alias("customers"))
     total = counts.agg(F.sum("plays").alias("t")).scalar()
-    return counts.select("weekday", (F.col("weekday") > 3).alias("weekend"), "plays",
+    return counts.select("weekday", weekend_flag(F.col("weekday")).alias("weekend"), "plays",
                          "customers", (F.col("plays") / total).alias("share"))
