@@ -1,40 +1,79 @@
 """The churn table kept current while play-event files arrive.
 
-Each micro-batch of play events is merged into per-customer state inside
-``foreachBatch``: the customer's latest date with its stop flag, and the set of
-stream ids seen (kept as rows, so repeats in later batches count once). The
-merge is idempotent per batch id, which is recorded with the state, so a
-restart from the checkpoint replays at most the unfinished batch. After each
-micro-batch the current churn table is written.
+State kept between micro-batches, in the shared checkpoint folder:
+
+* ``ids``: the distinct (customer, stream id) pairs seen, one committed folder
+  per micro-batch holding only the pairs that batch added, so a repeat of an
+  earlier play counts once and each batch writes only its new pairs;
+* ``status``: one row per customer with its latest play date and stop flag
+  packed in one long (a newer date wins, a stop on the latest date wins) and
+  its running count of distinct plays.
+
+Each micro-batch is applied once: a marker records its id, so a restart from
+the stream checkpoint skips a batch that was already merged. After each
+micro-batch the current churn table is written as a new version.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.plans import churn
 from quarry.plans.ingestion import read_target, update_target
-from quarry.session import path_exists
+from quarry.session import list_dirs, path_exists, write_marker
 from quarry.sources.tables import SCHEMAS, Tables
 
 
+def _committed_ids(spark: SparkSession, state: str) -> DataFrame | None:
+    root = f"{state}/ids"
+    parts = [f"{root}/{d}" for d in list_dirs(spark, root)
+             if path_exists(spark, f"{root}/{d}/_COMMITTED")]
+    return spark.read.parquet(*parts) if parts else None
+
+
 def merge_plays(spark: SparkSession, batch: DataFrame, batch_id: int, state: str) -> None:
     if path_exists(spark, f"{state}/applied/{batch_id}"):
         return
-    prev = read_target(spark, f"{state}/plays")
-    rows = batch.select("customer_id", "stream_id", "date", "subscription_stopped")
-    if prev is not None:
-        rows = prev.unionByName(rows)
-    latest = rows.groupBy("customer_id").agg(F.max("date").alias("__d"))
-    keep = rows.join(latest, "customer_id").where(
-        F.col("stream_id").isNotNull() | (F.col("date") == F.col("__d"))).drop("__d")
-    keep = keep.dropDuplicates(["customer_id", "stream_id", "date", "subscription_stopped"])
-    update_target(spark, keep, f"{state}/plays", f"b{batch_id}", overwrite=True)
-    from quarry.session import write_marker
+    ids = batch.where(F.col("stream_id").isNotNull()).select("customer_id", "stream_id").distinct()
+    seen = _committed_ids(spark, state)
+    if seen is not None:
+        ids = ids.join(seen, ["customer_id", "stream_id"], "left_anti")
+    folder = f"{state}/ids/b={batch_id:09d}-{uuid.uuid4().hex[:8]}"
+    ids.write.mode("errorifexists").parquet(folder)
+    new_ids = spark.read.parquet(folder)
+    stopped = (F.col("subscription_stopped") == 1).cast("long")
+    latest = batch.groupBy("customer_id").agg(
+        F.max(F.unix_date("date").cast("long") * 2 + stopped).alias("last"))
+    added = new_ids.groupBy("customer_id").agg(F.count(F.lit(1)).alias("added"))
+    delta = latest.join(added, "customer_id", "full").na.fill(0, ["added"])
+    old = read_target(spark, f"{state}/status")
+    if old is not None:
+        touched = old.join(delta.select("customer_id"), "customer_id", "left_semi")
+        prev = touched.select("customer_id", F.col("last").alias("prev_last"),
+                              F.col("num_streams").alias("prev_n"))
+        delta = delta.join(prev, "customer_id", "left").select(
+            "customer_id", F.greatest("last", "prev_last").alias("last"),
+            (F.col("added") + F.coalesce("prev_n", F.lit(0))).alias("num_streams"))
+    else:
+        delta = delta.select("customer_id", "last", F.col("added").alias("num_streams"))
+    update_target(spark, delta, f"{state}/status", f"b{batch_id}")
+    write_marker(spark, f"{folder}/_COMMITTED", str(batch_id))
     write_marker(spark, f"{state}/applied/{batch_id}", str(batch_id))
 
 
+def snapshot_from_state(dims, status: DataFrame) -> DataFrame:
+    subscribers, countries, invoices, invoice_items = dims
+    plays = status.where(F.col("num_streams") > 0).select(
+        "customer_id", F.when(F.col("last") % 2 == 1, 0).otherwise(1).cast("int")
+        .alias("is_subscriber"), F.col("num_streams").cast("long"))
+    return (churn.customers(subscribers, countries)
+            .join(churn.first_plan(invoices, invoice_items), "customer_id", "inner")
+            .join(plays, "customer_id", "inner").select(*churn.SNAPSHOT_COLUMNS))
+
+
 def start(spark: SparkSession, data_dir: str, events_dir: str, state: str, checkpoint: str,
           target: str):
     """Start the stream: play-event Parquet files in ``events_dir`` → churn table."""
@@ -44,10 +83,10 @@ def start(spark: SparkSession, data_dir: str, events_dir: str, state: str, check
 
     def each(batch: DataFrame, batch_id: int) -> None:
         merge_plays(spark, batch, batch_id, state)
-        plays = read_target(spark, f"{state}/plays")
-        if plays is not None:
-            snap = churn.snapshot(*dims, plays)
-            update_target(spark, snap, target, f"b{batch_id}", overwrite=True)
+        status = read_target(spark, f"{state}/status")
+        if status is not None:
+            update_target(spark, snapshot_from_state(dims, status), target, f"b{batch_id}",
+                          overwrite=True)
 
     return (events.writeStream.foreachBatch(each)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
