@@ -9,8 +9,10 @@ weighted Jaccard similarity reaches the threshold.
    of a document; two documents draw the same one with the probability of their similarity.
    Documents that agree on all draws of a band are candidates.
 3. Copies with the same words are one candidate. Within a band's bucket every document is compared
-   with the smallest id only, so a bucket of any size gives one pair per document. Groups that are
-   still separate within a bucket are then compared where they share a second band as well.
+   with the smallest id only, so a bucket of any size gives one pair per document. Where groups
+   are still separate within a bucket, each is compared with members of the largest, and with the
+   smallest id among those that share a second band as well. A similar pair shares dozens of such
+   pairs of bands, each with few other documents.
 4. Candidates are verified on their whole texts, and links are closed into groups.
 """
 
@@ -33,6 +35,8 @@ SHINGLE = 5
 IDF_SLOTS = 1 << 18
 #: A pair at similarity 0.8 shares one of 48 bands of 8 draws with probability 0.9998.
 BANDS, ROWS = 48, 8
+#: Members of a bucket's largest group that the other groups in it are compared with.
+PROBES = 4
 
 _IDF_BLOCK = 1 << 12
 
@@ -213,8 +217,8 @@ def near_duplicate_groups(documents: DataFrame, threshold: float = 0.8, shingle:
     ``documents`` has ``doc_id`` (a unique long) and ``text``; other columns are ignored. Words are
     runs of letters, digits and non-ASCII characters, compared without case for A-Z.
 
-    Returns ``doc_id``, ``group_id`` (the smallest ``doc_id`` of the group, its own for a document
-    without near duplicates) and ``group_size``. Documents with the same words are always in one
+    Returns ``doc_id`` and ``group_id``, the smallest ``doc_id`` of the group, which is its own for a
+    document without near duplicates. Documents with the same words are always in one
     group; a text of fewer than ``shingle`` words only ever matches the same words. Null and
     wordless texts are in no group but their own. An empty table gives an empty result.
     """
@@ -233,27 +237,30 @@ def near_duplicate_groups(documents: DataFrame, threshold: float = 0.8, shingle:
     links = _similar_pairs(spark, pairs, documents, shingle, idf, threshold)
     groups = connected_components(links)
 
-    # Buckets that still hold several groups: compare one member of each with the others'.
+    # Buckets that still hold several groups: every group meets some members of the largest one.
     placed = (members.join(groups.withColumnRenamed("id", "first_id"), "first_id", "left")
-              .withColumn("component", F.coalesce("component", "first_id"))
-              .groupBy("band", "component").agg(F.min("first_id").alias("member")))
-    open_bands = placed.groupBy("band").agg(F.count("*").alias("n")).where("n > 2").select("band")
-    # Unrelated documents around one common passage often share a band and hardly ever two.
+              .groupBy("band", F.coalesce("component", "first_id").alias("component"))
+              .agg(F.array_distinct(F.array(*(F.min_by("first_id", F.xxhash64("first_id", "band", F.lit(i)))
+                                              for i in range(PROBES)))).alias("some"), F.count("*").alias("n")))
+    largest = (placed.groupBy("band").agg(F.max_by("some", F.struct("n", "component")).alias("others"),
+                                          F.max(F.struct("n", "component"))["component"].alias("main"),
+                                          F.count("*").alias("groups")).where("groups > 1"))
+    rest = materialize(placed.join(largest, "band").withColumn("member", F.col("some")[0]))
+    # Unrelated documents around one common passage often share a band and hardly ever two, so
+    # each also meets the smallest id of its buckets of two bands.
     crossed = F.flatten(F.transform("bands", lambda x: F.transform(
         F.filter("bands", lambda y: y > x), lambda y: F.xxhash64(x, y))))
-    rest = materialize(placed.join(open_bands, "band").groupBy("member")
-                       .agg(F.collect_set("band").alias("bands"))
-                       .select("member", F.explode(crossed).alias("two_bands")))
-    more = (rest.withColumnRenamed("member", "a")
-            .join(rest.withColumnRenamed("member", "b"), "two_bands").where("a < b")
-            .select("a", "b").distinct())
+    twice = materialize(rest.groupBy("member").agg(F.collect_set("band").alias("bands"))
+                        .select("member", F.explode(crossed).alias("two_bands")))
+    firsts = twice.groupBy("two_bands").agg(F.min("member").alias("other"), F.count("*").alias("n")).where("n > 1")
+    more = (rest.where("component <> main").select("member", F.explode("others").alias("other")).union(twice.join(firsts, "two_bands").select("member", "other"))
+            .where("member <> other")
+            .select(F.least("member", "other").alias("a"), F.greatest("member", "other").alias("b")).distinct())
     links = links.union(_similar_pairs(spark, more, documents, shingle, idf, threshold))
     groups = connected_components(links)
 
-    grouped = (sketches.select("doc_id", "same_words")
-               .join(copies.select("same_words", "first_id"), "same_words", "left")
-               .withColumn("first_id", F.coalesce("first_id", "doc_id"))
-               .join(groups.withColumnRenamed("id", "first_id"), "first_id", "left")
-               .select("doc_id", F.coalesce("component", "first_id").alias("group_id")))
-    sizes = grouped.groupBy("group_id").agg(F.count("*").alias("group_size"))
-    return grouped.join(sizes, "group_id").select("doc_id", "group_id", "group_size")
+    return (sketches.select("doc_id", "same_words")
+            .join(copies.select("same_words", "first_id"), "same_words", "left")
+            .withColumn("first_id", F.coalesce("first_id", "doc_id"))
+            .join(groups.withColumnRenamed("id", "first_id"), "first_id", "left")
+            .select("doc_id", F.coalesce("component", "first_id").alias("group_id")))
