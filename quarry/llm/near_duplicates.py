@@ -229,11 +229,10 @@ def near_duplicate_groups(documents: DataFrame, threshold: float = 0.8, shingle:
                                                 "doc_id long, same_words long, bands array<long>"))
     copies = (sketches.where("same_words IS NOT NULL").groupBy("same_words")
               .agg(F.min("doc_id").alias("first_id"), F.first("bands").alias("bands")))
-    members = materialize(copies.select("first_id", F.explode("bands").alias("band")))
-
+    members = copies.select("first_id", F.explode("bands").alias("band"))
     leaders = members.groupBy("band").agg(F.min("first_id").alias("a"), F.count("*").alias("n")).where("n > 1")
-    pairs = (members.withColumnRenamed("first_id", "b").join(leaders, "band").where("a < b")
-             .select("a", "b").distinct())
+    members = materialize(members.join(leaders.select("band", "a"), "band"))
+    pairs = members.select("a", F.col("first_id").alias("b")).where("a < b").distinct()
     links = _similar_pairs(spark, pairs, documents, shingle, idf, threshold)
     groups = connected_components(links)
 

@@ -117,5 +117,6 @@ def pack_documents(documents: DataFrame, capacity: int = 8192, length: Column |
     ).where("length > 0")
     shards = max(1, math.ceil(documents.count() / SHARD_DOCUMENTS))
     return (sized.withColumn("shard", F.pmod(F.xxhash64("doc_id"), F.lit(shards)))
+            .repartition(shards, "shard")  # a task per shard, however few bytes it has
             .groupBy("shard").applyInArrow(
                 _pack(capacity), "sequence_id long, offset long, doc_id long, start long, length long"))

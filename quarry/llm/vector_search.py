@@ -133,6 +133,7 @@ def nearest_vectors(embeddings: DataFrame, is_query: Column, k: int = 10, trees:
     points = valid.select("vec_id", "embedding", "width", deal(blocks).alias("block"), every(groups).alias("group"))
     queries = valid.where("asks").select("vec_id", "embedding", "width", deal(groups).alias("group"),
                                          every(blocks).alias("block"))
+    points, queries = (side.repartition(blocks * groups, *keys) for side in (points, queries))
     found = points.groupBy(*keys).cogroup(queries.groupBy(*keys)).applyInArrow(
         _search(k, trees, leaf, share), "query_id long, vec_id long, score double")
     best = Window.partitionBy("query_id").orderBy("score", "vec_id")
