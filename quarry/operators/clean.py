@@ -96,3 +96,22 @@ def recode(col: Column, mapping: dict, fallback: Column | None = None) -> Column
 def replace_sentinel(col: Column, sentinel, replacement: Column) -> Column:
     """Replace a sentinel value (such as "Not assigned") by another column's value."""
     return F.coalesce(F.nullif(col, F.lit(sentinel)), replacement)
+
+
+def fill_missing(df: DataFrame, medians: Sequence[str] = (), constants: dict[str, object] | None = None
+                 ) -> DataFrame:
+    """Replace NULLs by the column's median or by a constant; ``filled`` counts them per row.
+
+    The median comes from counts per distinct value, so columns should hold few of those (ratings,
+    counts, categories); it is the mean of the two middle values of an even count. A column without
+    any value stays NULL.
+    """
+    constants = constants or {}
+    middle = {}
+    if medians:
+        row = df.agg(*[F.median(c).alias(c) for c in medians]).first()
+        middle = {c: row[c] for c in medians if row[c] is not None}
+    values = {**middle, **constants}
+    filled = sum((F.col(c).isNull().cast("int") for c in values), F.lit(0))
+    return df.withColumn("filled", filled).withColumns(
+        {c: F.coalesce(F.col(c), F.lit(v).cast(df.schema[c].dataType)) for c, v in values.items()})

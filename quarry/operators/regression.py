@@ -59,8 +59,13 @@ def solve(m: Moments, alpha: float = 0.0) -> tuple[float, np.ndarray]:
     mx, my = m.sx / m.n, m.sy / m.n
     cxx = m.sxx - m.n * np.outer(mx, mx)
     cxy = m.sxy - m.n * mx * my
-    a = cxx + alpha * np.eye(len(mx))
-    beta = np.linalg.lstsq(a, cxy, rcond=None)[0] if alpha == 0 else np.linalg.solve(a, cxy)
+    if alpha == 0:
+        # Columns of unit variance: otherwise a large-valued column hides a small one's direction.
+        scale = np.sqrt(np.maximum(np.diag(cxx), 0))
+        scale[scale == 0] = 1.0
+        beta = np.linalg.lstsq(cxx / np.outer(scale, scale), cxy / scale, rcond=1e-13)[0] / scale
+    else:
+        beta = np.linalg.solve(cxx + alpha * np.eye(len(mx)), cxy)
     return float(my - beta @ mx), beta
 
 

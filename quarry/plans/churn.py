@@ -323,3 +323,21 @@ def play_weekday_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     total = counts.agg(F.sum("plays").alias("t")).scalar()
     return counts.select("weekday", weekend_flag(F.col("weekday")).alias("weekend"), "plays",
                          "customers", (F.col("plays") / total).alias("share"))
+
+
+def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many customers of each starting month are active in every later month."""
+    active = Tables(spark, data_dir).streams.select(
+        "customer_id", F.trunc("date", "month").alias("month")).distinct()
+    cohort = active.groupBy("customer_id").agg(F.min("month").alias("cohort_month"))
+    offset = F.months_between("month", "cohort_month").cast("int")
+    seen = active.join(cohort, "customer_id").groupBy("cohort_month", offset.alias("month_offset")) \
+        .agg(F.count(F.lit(1)).alias("active"))
+    last = active.agg(F.max("month")).scalar()
+    grid = cohort.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("customers")).withColumn(
+        "month_offset", F.explode(F.sequence(
+            F.lit(0), F.months_between(last, "cohort_month").cast("int"))))
+    n = F.coalesce("active", F.lit(0).cast("long"))
+    return grid.join(seen, ["cohort_month", "month_offset"], "left").select(
+        "cohort_month", "month_offset", "customers", n.alias("active"),
+        (n / F.col("customers")).alias("retention"))

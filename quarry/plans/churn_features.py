@@ -66,15 +66,16 @@ def churn_select_k_best(spark: SparkSession, data_dir: str, k: int = 10) -> Data
     ssw = F.aggregate("parts", F.lit(0.0), lambda a, x: a + (x["n"] - 1)
                       * F.coalesce(x["var"], F.lit(0.0)))
     dfb, dfw = F.col("g") - 1, F.col("n") - F.col("g")
-    f = F.when((ssw > 0) & (dfb > 0), (ssb / dfb) / (ssw / dfw))
+    f = F.when((ssw > 0) & (dfb > 0), (ssb / dfb) / (ssw / dfw)) \
+        .when((ssb > 0) & (dfb > 0), F.lit(float("inf")))  # classes without any spread differ
     out = per.select("feature", f.alias("f"), dfb.alias("d1"), dfw.alias("d2"))
-    out = out.withColumn("p_value", F.when(F.col("f").isNotNull(),
-                                           stats.D.f_sf(F.col("f"), F.col("d1"), F.col("d2"))))
+    out = out.withColumn("p_value", F.when(F.col("f") == float("inf"), F.lit(0.0)).when(
+        F.col("f").isNotNull(), stats.D.f_sf(F.col("f"), F.col("d1"), F.col("d2"))))
     from pyspark.sql import Window
     w = Window.orderBy(F.col("f").desc_nulls_last(), F.col("feature"))
     ranked = out.withColumn("rank", F.row_number().over(w).cast("int"))
     return ranked.select("feature", "f", "p_value",
-                         F.when(F.col("f").isNotNull(), F.col("rank")).cast("int").alias("rank"),
+                         "rank",
                          (F.col("f").isNotNull() & (F.col("rank") <= k)).alias("selected"))
 
 

@@ -7,6 +7,7 @@ version in the model registry folder of the session's checkpoint root.
 
 from __future__ import annotations
 
+import hashlib
 import json
 import time
 import uuid
@@ -27,7 +28,7 @@ from quarry.operators import learners
 from quarry.operators.sampling import random_index
 from quarry.plans.churn_features import NUMERIC, feature_rows, fit_churn_features
 from quarry.plans.churn_sampling import SEED, churn_labelled, train_split
-from quarry.session import (checkpoint_root, list_dirs, materialize, path_exists, work_dir,
+from quarry.session import (list_dirs, materialize, path_exists, shared_root, work_dir,
                             write_marker)
 
 MODEL_COLUMNS = ["country_name", "age", "subscriber_type", "num_streams"]
@@ -87,22 +88,24 @@ def _with_balanced_weights(df: DataFrame, label: str = "label") -> DataFrame:
 # Selection, persistence and scoring
 
 
-def registry(spark: SparkSession, version: str) -> str:
-    return f"{checkpoint_root(spark).rstrip('/')}/quarry/models/churn/{version}"
+def registry(spark: SparkSession, version: str, data_dir: str) -> str:
+    """Where models of a version trained on one data folder are kept, across sessions."""
+    source = hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:16]
+    return f"{shared_root(spark)}/quarry/models/churn/{version}/{source}"
 
 
-def _saved(spark: SparkSession, version: str) -> str | None:
+def _saved(spark: SparkSession, version: str, data_dir: str) -> str | None:
     """The committed folder of a version: the first attempt that finished."""
-    root = registry(spark, version)
+    root = registry(spark, version, data_dir)
     done = [d for d in list_dirs(spark, root) if path_exists(spark, f"{root}/{d}/_COMMITTED")]
     return f"{root}/{done[0]}" if done else None
 
 
-def load_churn_model(spark: SparkSession, version: str) -> PipelineModel:
-    path = _saved(spark, version)
+def load_churn_model(spark: SparkSession, version: str, data_dir: str) -> PipelineModel:
+    path = _saved(spark, version, data_dir)
     if path is None:
         raise FileNotFoundError(
-            f"churn model version {version!r} is not saved under {registry(spark, version)}")
+            f"churn model version {version!r} is not saved under {registry(spark, version, data_dir)}")
     return PipelineModel.load(f"{path}/model")
 
 
@@ -110,12 +113,12 @@ def train_churn_model(spark: SparkSession, data_dir: str, version: str = "0.1",
                       cs=(0.01, 0.1, 1.0, 10.0)) -> DataFrame:
     """Grid search by mean weighted F1 over folds, holdout report, refit, save.
 
-    A saved model of the version is reused instead of training again.
+    A saved model of the version is reused if it was trained on the same data folder.
     """
-    saved = _saved(spark, version)
+    saved = _saved(spark, version, data_dir)
     if saved is not None:
         return spark.read.json(f"{saved}/metrics.json")
-    path = f"{registry(spark, version)}/attempt-{uuid.uuid4().hex[:8]}"
+    path = f"{registry(spark, version, data_dir)}/attempt-{uuid.uuid4().hex[:8]}"
     df = _frame(spark, data_dir)
     train = materialize(df.where(F.col("split") == "train").withColumn(
         "fold", F.floor(uniform(SEED + 1, "customer_id") * folds).cast("int")))
@@ -185,11 +188,10 @@ def score_requests(model: PipelineModel, requests: DataFrame) -> DataFrame:
               *[c for c in p.columns if c.startswith("__f")])
 
 
-def batch_score(spark: SparkSession, requests: DataFrame, version: str, log_table: str
-                ) -> DataFrame:
+def batch_score(spark: SparkSession, requests: DataFrame, model: PipelineModel, version: str,
+                log_table: str) -> DataFrame:
     """Score request rows, append each once to the prediction log (partitioned by
     year and month of scoring) and return the appended rows."""
-    model = load_churn_model(spark, version)
     start = time.perf_counter()
     scored = score_requests(model, requests).select(
         F.expr("uuid()").alias("unique_id"), "customer_id",
@@ -209,14 +211,15 @@ def churn_batch_score(spark: SparkSession, data_dir: str, version: str = "0.1")
     """Score every churn-table customer with a saved model and log each prediction."""
     train_churn_model(spark, data_dir, version)
     requests = churn_labelled(spark, data_dir).select("customer_id", *MODEL_COLUMNS)
-    return batch_score(spark, requests, version, work_dir(spark, "prediction_log"))
+    model = load_churn_model(spark, version, data_dir)
+    return batch_score(spark, requests, model, version, work_dir(spark, "prediction_log"))
 
 
 def flip_rate(spark: SparkSession, data_dir: str, version: str = "0.1") -> DataFrame:
     """Change only the country of each customer to every other country and count
     how often the churn prediction flips."""
     train_churn_model(spark, data_dir, version)
-    model = load_churn_model(spark, version)
+    model = load_churn_model(spark, version, data_dir)
     snap = churn_labelled(spark, data_dir).where(F.col("country_name").isNotNull()) \
         .select("customer_id", *MODEL_COLUMNS)
     levels = snap.agg(F.collect_set("country_name").alias("l")).scalar()

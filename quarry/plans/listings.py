@@ -16,8 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quarry.operators.clean import drop_empty_columns, empty_columns, latest_per_key
+from quarry.operators.clean import empty_columns, fill_missing, latest_per_key
 from quarry.operators.geo import radius_join
+from quarry.operators.stats import correlations
 from quarry.operators.windows import top_n_per_group, wide_ranks
 from quarry.session import materialize, work_dir
 from quarry.sources.tables import Tables
@@ -55,8 +56,8 @@ def listings_current_from(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def listings_current(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current listings without all-empty columns, written as a table."""
-    cur = drop_empty_columns(current_listings(Tables(spark, data_dir).listings))
+    """Current listings without ``minstay``, which the source never fills, written as a table."""
+    cur = listings_current_from(spark, data_dir)
     path = work_dir(spark, "listings_current")
     cur.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
@@ -243,3 +244,28 @@ def listing_price_log_histogram(spark: SparkSession, data_dir: str, bins: int =
     return grid.join(counts, ["room_type", "bin"], "left").select(
         "room_type", F.col("bin").cast("int").alias("bin"), edge(F.col("bin")).alias("lower"),
         edge(F.col("bin") + 1).alias("upper"), F.coalesce("n", F.lit(0)).alias("n"))
+
+
+#: Numeric measures of a listing that are compared with each other.
+MEASURES = ["reviews", "overall_satisfaction", "accommodates", "bedrooms", "price", "latitude",
+            "longitude"]
+
+
+def host_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listings, mean price and mean satisfaction of every host's current rooms."""
+    return listings_current_from(spark, data_dir).groupBy("host_id").agg(
+        F.count(F.lit(1)).alias("listings"), F.avg("price").alias("mean_price"),
+        F.avg("overall_satisfaction").alias("mean_satisfaction"))
+
+
+def listings_filled(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current listings with missing numbers set to their median and missing text to a constant."""
+    cur = listings_current_from(spark, data_dir)
+    gaps = fill_missing(cur, ["bedrooms", "overall_satisfaction"], {"neighborhood": "missing"})
+    return gaps.select("room_id", "room_type", "neighborhood", "reviews", "overall_satisfaction",
+                       "accommodates", "bedrooms", "price", "latitude", "longitude", "filled")
+
+
+def listing_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pearson correlation of every pair of numeric measures of the current listings."""
+    return correlations(listings_current_from(spark, data_dir), MEASURES)

@@ -148,8 +148,14 @@ def weather_ridge(spark: SparkSession, data_dir: str, alpha: float = 0.1) -> Dat
         ("r2_train", tr["r2"]), ("rmse_test", te["rmse"]), ("r2_test", te["r2"])], "name")
 
 
-def _degree_two(cols) -> list[Column]:
-    c = [F.col(x) for x in cols]
+def _standard(train: DataFrame, cols) -> list[Column]:
+    """The columns centred and scaled by the training rows."""
+    s = train.agg(*[F.avg(c).alias(f"m_{c}") for c in cols],
+                  *[F.stddev_pop(c).alias(f"s_{c}") for c in cols]).first()
+    return [(F.col(c) - F.lit(s[f"m_{c}"])) / F.lit(s[f"s_{c}"] or 1.0) for c in cols]
+
+
+def _degree_two(c: list[Column]) -> list[Column]:
     terms = list(c)
     for i in range(len(c)):
         for j in range(i, len(c)):
@@ -161,7 +167,8 @@ def weather_polynomial_regression(spark: SparkSession, data_dir: str) -> DataFra
     """OLS of wind speed on all degree-two monomials of the three features."""
     df = clean_from(spark, data_dir)
     train, test = _split_time(df)
-    feats = _degree_two(WIND_FEATURES)
+    # Monomials of standardised features span the same fits and stay far from collinear.
+    feats = _degree_two(_standard(train, WIND_FEATURES))
     pred, _ = _fit(train, feats, F.col("wind_speed"))
     tr = ev.regression_metrics(train.select("wind_speed", pred.alias("p")), "wind_speed",
                                "p").first()

@@ -38,8 +38,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
 
     It is read from ``spark.checkpoint.dir`` (or a directory already set on the
-    context). Only when neither is set, as in a local test, a fresh temporary
-    folder is taken and set.
+    context). Only when neither is set on a local master, as in a test, a fresh
+    temporary folder is taken and set; on a cluster that is an error.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -48,11 +48,20 @@ def checkpoint_root(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get(
         "spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="quarry-checkpoint-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 
 
+def shared_root(spark: SparkSession) -> str:
+    """The folder that holds the sessions' checkpoint folders; what is kept there outlives them."""
+    root = checkpoint_root(spark)
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    return (configured or root.rstrip("/").rsplit("/", 1)[0]).rstrip("/")
+
+
 def work_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder for one run of a job, under the checkpoint root."""
     return f"{checkpoint_root(spark).rstrip('/')}/quarry/{name}-{uuid.uuid4().hex[:12]}"

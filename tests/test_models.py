@@ -63,7 +63,7 @@ def test_model_train_and_reuse(spark, sf001):
     assert first["accuracy"] >= first["majority_share"] - 0.02
     assert first["roc_auc"] >= 0.55
     with pytest.raises(FileNotFoundError, match="not saved"):
-        CM.load_churn_model(spark, "no-such-version")
+        CM.load_churn_model(spark, "no-such-version", sf001)
 
 
 def test_flip_rate_bounds(spark, sf001):
