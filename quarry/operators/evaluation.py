@@ -125,11 +125,30 @@ def roc_auc(df: DataFrame, label: str, score: str, by: Sequence[str] = (),
 
 
 def regression_metrics(df: DataFrame, label: str, pred: str, by: Sequence[str] = ()) -> DataFrame:
-    """MSE, RMSE, MAE, median absolute error, R² and residual deviation."""
+    """MSE, RMSE, MAE, R² and residual deviation."""
     r = F.col(label) - F.col(pred)
     g = df.groupBy(*by).agg(
         F.count(F.lit(1)).alias("n"), F.avg(r * r).alias("mse"), F.avg(F.abs(r)).alias("mae"),
-        F.median(F.abs(r)).alias("median_ae"), F.var_pop(F.col(label)).alias("__vy"),
-        F.stddev_samp(r).alias("residual_sd"))
-    return g.select(*by, "n", "mse", F.sqrt("mse").alias("rmse"), "mae", "median_ae",
+        F.var_pop(F.col(label)).alias("__vy"), F.stddev_samp(r).alias("residual_sd"))
+    return g.select(*by, "n", "mse", F.sqrt("mse").alias("rmse"), "mae",
                     (1 - F.try_divide(F.col("mse"), F.col("__vy"))).alias("r2"), "residual_sd")
+
+
+def exact_median(df: DataFrame, value: Column, bins: int = 1024) -> float | None:
+    """The exact median of a numeric expression (null without values).
+
+    Approximate quantiles bracket the middle; the values between them are counted
+    and ranked in ``bins`` range buckets, so no task holds them all.
+    """
+    v = df.select(value.cast("double").alias("v")).where("v IS NOT NULL")
+    near = v.agg(F.percentile_approx("v", [0.499, 0.501], 10_000).alias("q")).first()["q"]
+    if near is None:
+        return None
+    lo, hi = near
+    n, below = v.agg(F.count("v"), F.count_if(F.col("v") < lo)).first()
+    counts = v.where(F.col("v").between(lo, hi)).groupBy("v").agg(F.count("v").alias("n"))
+    bucket = F.floor((F.col("v") - lo) / max(hi - lo, 1e-300) * bins)
+    first = F.col("n_before") + below
+    ranked = bucketed_prefix_sum(counts, [], ["v"], ["n"], bucket)
+    middle = ranked.where((first <= n // 2) & (first + F.col("n") > (n - 1) // 2))
+    return middle.agg((F.min("v") + F.max("v")) / 2).first()[0]

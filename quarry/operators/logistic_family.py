@@ -73,16 +73,13 @@ def _pass(df: DataFrame, beta: np.ndarray, x: str, y: str, w: str, views=None):
                 xs = mats[view_of[m]]
                 g[:, m] += xs.T @ r[:, m]
                 h[m] += (xs * s[:, m:m + 1]).T @ xs
-        yield pd.DataFrame({"g": [g.ravel().tolist()], "h": [h.ravel().tolist()],
-                            "loss": [loss.tolist()], "sw": [sw.tolist()]})
-
-    rows = df.select(x, y, w).mapInPandas(
-        run, "g array<double>, h array<double>, loss array<double>, sw array<double>").collect()
-    g = np.sum([np.array(r["g"]) for r in rows], axis=0).reshape(p, m_count)
-    h = np.sum([np.array(r["h"]) for r in rows], axis=0).reshape(m_count, p, p)
-    loss = np.sum([np.array(r["loss"]) for r in rows], axis=0)
-    sw = np.sum([np.array(r["sw"]) for r in rows], axis=0)
-    return loss, sw, g, h
+        yield pd.DataFrame({"sums": [np.concatenate([loss, sw, g.ravel(), h.ravel()]).tobytes()]})
+
+    # Partitions add up in a tree of tasks, so the driver receives a few sums at any data size.
+    parts = df.select(x, y, w).mapInPandas(run, "sums binary").rdd
+    sums = parts.map(lambda r: np.frombuffer(r["sums"])).treeReduce(np.add)
+    loss, sw, g, h = np.split(sums, np.cumsum([m_count, m_count, p * m_count]))
+    return loss, sw, g.reshape(p, m_count), h.reshape(m_count, p, p)
 
 
 def _l1_step(beta, g, h, lam, sweeps=100):

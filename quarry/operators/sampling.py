@@ -19,6 +19,8 @@ from quarry.operators.windows import bucketed_prefix_sum
 
 #: Range buckets per group used for positions; each bucket is ranked in its own task.
 BUCKETS = 4096
+#: Draws with replacement that one row unfolds into.
+DRAW_BLOCK = 1 << 13
 
 
 def dense_index(df: DataFrame, keys: Sequence[str], order: Sequence[str], bucket: Column,
@@ -89,13 +91,18 @@ def draw_with_replacement(source: DataFrame, label: str, key: str, plan: DataFra
     rows to draw. Every draw picks a uniform position in its class, and rows are
     fetched by an equi-join on (class, position). Output keeps the source
     columns plus ``batch`` and ``__draw`` (1-based within batch and class).
+    Draws are numbered in blocks dealt over all tasks, so a class may need any number.
     """
     idx = random_index(source, [label], [key], seed)
     sizes = source.groupBy(label).agg(F.count(F.lit(1)).alias("__n"))
-    draws = (plan.join(sizes, label, "inner")
-             .select(batch, label, "__n", F.explode(F.sequence(F.lit(1), F.col("draws")))
-                     .alias("__draw"))
-             .where(F.col("__n") > 0))
+    tasks = int(source.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    start = F.explode(F.sequence(F.lit(1).cast("long"), F.col("draws").cast("long"),
+                                 F.lit(DRAW_BLOCK).cast("long")))
+    blocks = (plan.where(F.col("draws") > 0).join(sizes, label, "inner")
+              .select(batch, label, "__n", "draws", start.alias("__start")).repartition(tasks))
+    end = F.least(F.col("__start") + (DRAW_BLOCK - 1), F.col("draws"))
+    draws = blocks.select(batch, label, "__n",
+                          F.explode(F.sequence("__start", end)).alias("__draw"))
     pos = F.floor(uniform(seed + 1, batch, label, "__draw") * F.col("__n")).cast("long")
     draws = draws.withColumn("__idx", pos).drop("__n")
     return draws.join(idx.drop("__u"), [label, "__idx"], "inner").drop("__idx")

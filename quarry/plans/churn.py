@@ -19,7 +19,6 @@ from quarry.functions.dates import (age_in_years, parse_two_digit_date, weekday_
                                    weekend_flag)
 from quarry.functions.strings import full_name
 from quarry.operators.clean import earliest_per_key
-from quarry.operators.joins import bounded_broadcast
 from quarry.session import work_dir
 from quarry.sources.tables import Tables
 
@@ -36,7 +35,7 @@ def customers(subscribers: DataFrame, countries: DataFrame, as_of: str = AS_OF)
     Repeated subscriber rows are copies of one customer and count once.
     """
     subs = subscribers.dropDuplicates(["customer_id"])
-    names = bounded_broadcast(countries.select("country_id", "country_name"))
+    names = countries.select("country_id", "country_name")
     return (subs.join(names, "country_id", "left")
             .select("customer_id", "country_name",
                     age_in_years(parse_two_digit_date("dob"), as_of).alias("age"),
@@ -65,7 +64,7 @@ def play_summary(streams: DataFrame) -> DataFrame:
 
 def first_plan(invoices: DataFrame, invoice_items: DataFrame) -> DataFrame:
     """Per customer: the plan of the earliest invoice, by (date, id), whose item exists."""
-    items = bounded_broadcast(invoice_items.select("invoice_item_id", "invoice_item"))
+    items = invoice_items.select("invoice_item_id", "invoice_item")
     known = invoices.join(items, "invoice_item_id", "inner").select(
         "customer_id", "invoice_date", "invoice_id", "invoice_item")
     first = earliest_per_key(known, ["customer_id"],
@@ -104,6 +103,29 @@ class KeyAlignmentError(RuntimeError):
     """Raised when customer ids are duplicated or lost between ingestion steps."""
 
 
+def expected_customers(t: Tables) -> DataFrame:
+    """Ids that belong in the churn table: known customers with a plan and a play."""
+    planned = t.invoices.join(t.invoice_items, "invoice_item_id", "left_semi")
+    played = t.streams.where(F.col("stream_id").isNotNull())
+    return (t.subscribers.select("customer_id").distinct()
+            .join(planned, "customer_id", "left_semi").join(played, "customer_id", "left_semi"))
+
+
+def check_alignment(expected: DataFrame, written: DataFrame) -> int:
+    """The number of rows of ``written``, after checking that it holds every expected
+    ``customer_id`` exactly once and no other; raises ``KeyAlignmentError`` if not."""
+    found = written.groupBy("customer_id").agg(F.count(F.lit(1)).alias("rows"))
+    both = expected.withColumn("expected", F.lit(True)).join(found, "customer_id", "full")
+    c = both.agg(F.count_if(F.col("rows").isNull()).alias("lost"),
+                 F.count_if(F.col("expected").isNull()).alias("unknown"),
+                 F.count_if(F.col("rows") > 1).alias("repeated"),
+                 F.sum("rows").alias("rows")).first()
+    if c["lost"] or c["unknown"] or c["repeated"]:
+        raise KeyAlignmentError(f"churn table: {c['lost']} customer ids lost, {c['unknown']} "
+                                f"unknown, {c['repeated']} repeated")
+    return int(c["rows"] or 0)
+
+
 def build_target(spark: SparkSession, data_dir: str, target: str | None = None,
                  as_of: str = AS_OF) -> tuple[DataFrame, IngestReport]:
     """Build the churn table, check its keys, and write it as the target table.
@@ -122,12 +144,7 @@ def build_target(spark: SparkSession, data_dir: str, target: str | None = None,
     target = target or work_dir(spark, "subscriber_target")
     result.write.mode("errorifexists").parquet(target)
     written = spark.read.parquet(target)
-    check = written.agg(F.count(F.lit(1)).alias("rows"),
-                        F.count_distinct("customer_id").alias("ids")).first()
-    if check["rows"] != check["ids"]:
-        raise KeyAlignmentError(
-            f"churn table has {check['rows']} rows for {check['ids']} customer ids")
-    report.customers_written = int(check["rows"])
+    report.customers_written = check_alignment(expected_customers(t), written)
     report.target = target
     log.info("churn table: %s repeated customer rows dropped, %s play rows without id, "
              "%s customers written to %s", report.repeated_customer_rows,
@@ -290,7 +307,7 @@ def customer_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     subs_ids = t.subscribers.select("customer_id").distinct()
     inv, streams = t.invoices, t.streams
-    items = bounded_broadcast(t.invoice_items.select("invoice_item_id"))
+    items = t.invoice_items.select("invoice_item_id")
     stream_ids = streams.select("customer_id").distinct()
     inv_ids = inv.select("customer_id").distinct()
     checks = [

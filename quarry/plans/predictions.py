@@ -19,7 +19,7 @@ from quarry.operators.clean import earliest_per_key, latest_per_key
 from quarry.operators.monitor import outlier_flag, robust_envelope, wasserstein
 from quarry.operators.sampling import draw_with_replacement
 from quarry.operators.windows import change_points
-from quarry.session import path_exists, work_dir
+from quarry.session import materialize, path_exists, work_dir
 from quarry.sources.tables import Tables
 
 log = logging.getLogger(__name__)
@@ -32,7 +32,7 @@ _PROBA = r"^\[\[\s*(\S+)\s+(\S+)\s*\]\]$"
 BASELINE = (2024, 1)
 
 
-def _json_int(query: Column, field: str) -> Column:
+def json_int(query: Column, field: str) -> Column:
     return F.get_json_object(query, f"$.{field}").try_cast("double").try_cast("int")
 
 
@@ -55,22 +55,26 @@ def parse_fields(raw: DataFrame) -> DataFrame:
                 F.regexp_extract("y_pred", r"\[\s*(\d)\s*\]", 1).try_cast("int").alias("y_pred"),
                 F.regexp_extract("y_proba", _PROBA, 2).try_cast("double").alias("proba_churn"),
                 F.get_json_object("query", "$.country").alias("country"),
-                _json_int(F.col("query"), "age").alias("age"),
+                json_int(F.col("query"), "age").alias("age"),
                 F.get_json_object("query", "$.subscriber_type").alias("subscriber_type"),
-                _json_int(F.col("query"), "num_streams").alias("num_streams"),
+                json_int(F.col("query"), "num_streams").alias("num_streams"),
                 "model_version",
                 (runtime[0].try_cast("int") * 3600 + runtime[1].try_cast("int") * 60
                  + runtime[2].try_cast("int")).alias("runtime_s"),
                 F.col("query").alias("__query"), "__reason", "timestamp"))
 
 
-def parse_log(raw: DataFrame) -> DataFrame:
+def earliest_rows(raw: DataFrame) -> DataFrame:
     """One typed row per unique_id that has a readable row: the earliest one,
-    ties to the smallest query text."""
+    ties to the smallest query text, which is kept as ``__query``."""
     typed = parse_fields(raw).where(F.col("__reason").isNull())
-    first = earliest_per_key(typed.select(*PARSED_COLUMNS, "__query"), ["unique_id"],
-                             [F.col("logged_at"), F.col("__query")])
-    return first.select(*PARSED_COLUMNS)
+    return earliest_per_key(typed.select(*PARSED_COLUMNS, "__query"), ["unique_id"],
+                            [F.col("logged_at"), F.col("__query")])
+
+
+def parse_log(raw: DataFrame) -> DataFrame:
+    """The typed log, one row per unique_id."""
+    return earliest_rows(raw).select(*PARSED_COLUMNS)
 
 
 def quarantine(raw: DataFrame) -> DataFrame:
@@ -137,7 +141,7 @@ def append_log(spark: SparkSession, parsed: DataFrame, table: str) -> int:
     new = new.persist()
     n = new.count()
     if n:
-        (new.repartition("year", "month").write.mode("append")
+        (new.hint("rebalance", "year", "month").write.mode("append")
          .partitionBy("year", "month").parquet(table))
     new.unpersist()
     return n
@@ -233,7 +237,8 @@ def feature_drift_wasserstein(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drift_report(spark: SparkSession, data_dir: str, threshold: float = 0.1) -> DataFrame:
     """Monthly class mix, weighted F1, pooled feature distance and a score-drop alert."""
-    parsed = parsed_from(spark, data_dir).where(F.col("year") == 2024)
+    parsed = materialize(parsed_from(spark, data_dir).where(F.col("year") == 2024).select(
+        "unique_id", "year", "month", "y_pred", "age", "num_streams"))
     t = Tables(spark, data_dir)
     outcome = latest_per_key(t.outcomes.select("unique_id", "observed_at", "y_true"),
                              ["unique_id"], [F.col("observed_at"), F.col("y_true")])

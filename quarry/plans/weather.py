@@ -125,9 +125,10 @@ def weather_wind_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     tr = ev.regression_metrics(train.select("wind_speed", pred.alias("p")), "wind_speed", "p")
     te = ev.regression_metrics(test.select("wind_speed", pred.alias("p")), "wind_speed", "p")
     a, b = tr.first(), te.first()
+    median_ae = ev.exact_median(test, F.abs(F.col("wind_speed") - pred))
     return _metric_rows(spark, [
         ("r2_train", a["r2"]), ("mse", b["mse"]), ("rmse", b["rmse"]), ("mae", b["mae"]),
-        ("median_ae", b["median_ae"]), ("r2", b["r2"]), ("residual_sd", b["residual_sd"]),
+        ("median_ae", median_ae), ("r2", b["r2"]), ("residual_sd", b["residual_sd"]),
         ("n_train", a["n"]), ("n_test", b["n"])])
 
 

@@ -75,11 +75,15 @@ def snapshot_from_state(dims, status: DataFrame) -> DataFrame:
 
 
 def start(spark: SparkSession, data_dir: str, events_dir: str, state: str, checkpoint: str,
-          target: str):
-    """Start the stream: play-event Parquet files in ``events_dir`` → churn table."""
+          target: str, files_per_batch: int = 1000):
+    """Start the stream: play-event Parquet files in ``events_dir`` → churn table.
+
+    ``files_per_batch`` bounds what one micro-batch reads.
+    """
     t = Tables(spark, data_dir)
     dims = (t.subscribers, t.countries, t.invoices, t.invoice_items)
-    events = spark.readStream.schema(SCHEMAS["streams"]).parquet(events_dir)
+    events = (spark.readStream.schema(SCHEMAS["streams"])
+              .option("maxFilesPerTrigger", files_per_batch).parquet(events_dir))
 
     def each(batch: DataFrame, batch_id: int) -> None:
         merge_plays(spark, batch, batch_id, state)

@@ -33,3 +33,12 @@ def test_exact_analyses(spark, sf001, name):
 def test_missing_report_matches_sql(spark, sf001):
     from quarry.plans import profiling
     assert_same(profiling.missing_report(spark, sf001), duck(sf001), load("missing_report"))
+
+
+def test_lost_unknown_and_repeated_ids_are_reported(spark):
+    ids = lambda *x: spark.createDataFrame([(i,) for i in x], "customer_id long")
+    assert churn.check_alignment(ids(1, 2, 3), ids(3, 1, 2)) == 3
+    assert churn.check_alignment(ids(), ids()) == 0
+    for written in (ids(1, 2), ids(1, 2, 3, 4), ids(1, 2, 3, 3)):
+        with pytest.raises(churn.KeyAlignmentError):
+            churn.check_alignment(ids(1, 2, 3), written)

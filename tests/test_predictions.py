@@ -58,3 +58,25 @@ def test_resampled_batches_have_exact_class_counts(spark, sf001):
 
 def test_log_partitions_match_sql(spark, sf001):
     assert_same(P.prediction_log_write(spark, sf001), duck(sf001), load("prediction_log_write"))
+
+
+def test_drift_report_follows_its_definition(spark, sf001):
+    got = {r["month"]: r for r in P.drift_report(spark, sf001).collect()}
+    lab = P.labelled_from(spark, sf001).where("year = 2024").select("month", "y_true", "y_pred").toPandas()
+    sent = P.parsed_from(spark, sf001).where("year = 2024").select("month", "y_pred").toPandas()
+    f1 = {}
+    for month, g in lab.groupby("month"):
+        total = 0.0
+        for c in set(g.y_true) | set(g.y_pred):
+            hit = ((g.y_true == c) & (g.y_pred == c)).sum()
+            total += 2 * hit / ((g.y_true == c).sum() + (g.y_pred == c).sum()) * (g.y_true == c).sum()
+        f1[month] = total / len(g)
+    assert set(got) == set(sent.month)
+    for month, r in got.items():
+        mine = sent[sent.month == month]
+        assert r["n"] == len(mine)
+        assert r["share_pred_churn"] == pytest.approx((mine.y_pred == 1).mean())
+        assert r["weighted_f1"] == pytest.approx(f1[month])
+        assert r["f1_drop"] == pytest.approx(f1[1] - f1[month])
+        assert r["alert"] == (f1[1] - f1[month] > 0.1)
+    assert got[1]["distance_pooled"] == 0

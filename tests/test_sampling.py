@@ -61,3 +61,15 @@ def test_batches_in_id_order(spark):
     df = spark.createDataFrame([(i * 7,) for i in range(200)], "vec_id long")
     rows = sampling.assign_batches(df, "vec_id", 64).orderBy("vec_id").collect()
     assert [(r["batch"], r["slot"]) for r in rows] == [(i // 64, i % 64) for i in range(200)]
+
+
+def test_draws_beyond_one_block_are_all_made(spark):
+    source = spark.createDataFrame([(1, "a"), (2, "a"), (3, "b")], "id long, g string")
+    many = 2 * sampling.DRAW_BLOCK + 5
+    plan = spark.createDataFrame([(1, "a", many), (1, "b", 0), (2, "b", 1)],
+                                 "batch int, g string, draws int")
+    out = sampling.draw_with_replacement(source, "g", "id", plan, "batch", 3)
+    got = {(r["batch"], r["g"]): (r["n"], r["lo"], r["hi"], r["d"]) for r in out.groupBy("batch", "g").agg(
+        F.count("*").alias("n"), F.min("__draw").alias("lo"), F.max("__draw").alias("hi"),
+        F.count_distinct("__draw").alias("d")).collect()}
+    assert got == {(1, "a"): (many, 1, many, many), (2, "b"): (1, 1, 1, 1)}

@@ -4,7 +4,9 @@ from pyspark.sql import functions as F
 
 from quarry.plans import churn, ingestion, streams
 from quarry.plans.predictions import labelled_from
-from quarry.session import work_dir
+from quarry.session import list_dirs, work_dir
+from quarry.sources.tables import Tables
+from quarry.streaming import scoring, snapshot
 
 
 def _rows(df):
@@ -16,6 +18,50 @@ def test_stream_snapshot_equals_batch(spark, sf0001):
         churn.snapshot_from(spark, sf0001))
 
 
+def test_stream_state_carries_over_batches_and_restarts(spark, sf0001):
+    work = work_dir(spark, "stream-restart")
+    plays = Tables(spark, sf0001).streams
+    half = F.pmod(F.hash("customer_id", "stream_id"), F.lit(2)) == 0
+    where = [f"{work}/{x}" for x in ("events", "state", "checkpoint", "target")]
+    # The second arrival repeats a part of the first.
+    for arrival in (plays.where(half), plays.where(~half | (F.col("customer_id") % 3 == 0))):
+        arrival.repartition(2).write.mode("append").parquet(where[0])
+        snapshot.start(spark, sf0001, *where, files_per_batch=1).awaitTermination()
+    assert len(list_dirs(spark, where[3])) == 4
+    assert _rows(ingestion.read_target(spark, where[3])) == _rows(churn.snapshot_from(spark, sf0001))
+
+
+def test_requests_are_typed_and_faults_named(spark):
+    # Made-up requests, some of them deliberately broken.
+    rows = [("a", '{"country": "x", "age": 30, "subscriber_type": "s", "num_streams": 5}', None),
+            ("b", '{"country": "x", "subscriber_type": "s", "num_streams": 5}', None),
+            ("c", '{"age": "old", "subscriber_type": "s", "num_streams": 5}', "mistyped field"),
+            ("d", '{"age": 30, "subscriber_type": "s", "num_streams": "many"}', "mistyped field"),
+            ("e", '{"age": 30, "num_streams": 5}', "missing field"),
+            (None, '{"age": 30, "subscriber_type": "s", "num_streams": 5}', "missing field"),
+            ("f", None, "missing field")]
+    df = spark.createDataFrame([(i, q) for i, q, _ in rows], "unique_id string, query string") \
+        .withColumn("logged_at", F.current_timestamp())
+    got = {r["unique_id"]: r["reason"] for r in scoring.typed_requests(df).collect()}
+    assert got == {i: reason for i, _, reason in rows}
+
+
+def test_repeated_requests_are_scored_once(spark, sf0001):
+    from quarry.plans import churn_models
+    churn_models.train_churn_model(spark, sf0001, "0.1")
+    model = churn_models.load_churn_model(spark, "0.1", sf0001)
+    work = work_dir(spark, "score-repeats")
+    for _ in range(2):
+        scoring.write_requests(spark, sf0001, f"{work}/in/{_}", parts=1)
+        for q in scoring.start(spark, sf0001, f"{work}/in/*", model, "0.1", f"{work}/scored",
+                               f"{work}/bad", f"{work}/checkpoint"):
+            q.awaitTermination()
+    out = spark.read.parquet(f"{work}/scored")
+    sent = scoring.typed_requests(spark.read.parquet(f"{work}/in/0")).where("reason IS NULL")
+    assert out.count() == out.select("unique_id").distinct().count() == sent.count() > 0
+    assert out.where("(y_proba >= 0.5) <> (y_pred = 1) OR y_proba NOT BETWEEN 0 AND 1").count() == 0
+
+
 def test_replay_survives_a_stop(spark, sf0001):
     work = work_dir(spark, "replay-test")
     assert ingestion.replay(spark, sf0001, work, stop_after=5) is None

@@ -2,7 +2,9 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from quarry.operators.evaluation import exact_median
 from quarry.plans import churn, weather as W
 from quarry.plans.sql import load
 from tests.conftest import assert_same, duck
@@ -69,3 +71,12 @@ def test_split_is_stable_under_repartition(spark, sf001):
     n = len(a)
     n_test = sum(r["split"] == "test" for r in a)
     assert abs(n_test - 0.2 * n) <= 4 * (0.16 * n) ** 0.5 + 1
+
+
+def test_exact_median_of_many_values_ties_and_outliers(spark):
+    values = spark.range(20_001).select((F.pow(F.col("id") / 777, 3) * F.when(F.col("id") % 2 == 0, -1).otherwise(1)).alias("v"))
+    odd = values.union(spark.sql("SELECT CAST(NULL AS double) UNION ALL SELECT 1e300D"))
+    tied = spark.range(10).select((F.col("id") >= 5).cast("double").alias("v"))
+    for df in (values, odd, tied, tied.limit(1)):
+        assert exact_median(df, F.col("v")) == df.agg(F.median("v")).first()[0]
+    assert exact_median(tied.where("v > 9"), F.col("v")) is None
