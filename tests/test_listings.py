@@ -45,3 +45,21 @@ def test_radius_join_finds_pairs_across_cell_edges(spark):
     from quarry.operators.geo import radius_join
     got = {(r["room_id"], r["venue_id"]) for r in radius_join(pts, venues, 500).collect()}
     assert got == {(1, "a"), (2, "b"), (3, "c")}
+
+
+def test_cluster_profile_adds_up(spark, sf0001):
+    got = L.listing_cluster_profile(spark, sf0001).toPandas().set_index("cluster")
+    rooms = L.listings_current(spark, sf0001).toPandas()
+    clusters = L.neighbourhood_clusters(spark, sf0001).toPandas()
+    key = lambda names: names.str.strip().str.lower()
+    rooms["cluster"] = key(rooms.neighborhood).map(dict(zip(key(clusters.neighborhood), clusters.cluster)))
+    want = rooms.dropna(subset=["cluster"]).groupby("cluster")
+    assert set(got.index) == set(want.groups)
+    for cluster, g in want:
+        r = got.loc[cluster]
+        logs = np.log(g.price[g.price > 0].astype(float)).mean()
+        assert r.listings == len(g)
+        assert r.mean_price == pytest.approx(g.price.astype(float).mean())
+        assert r.mean_log_price == pytest.approx(logs)
+        assert r.top_room_type == sorted(g.room_type.value_counts().items(), key=lambda x: (-x[1], x[0]))[0][0]
+        assert r.tier == ("high" if logs >= 5 else "medium" if logs >= 4.5 else "low")

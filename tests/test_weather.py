@@ -80,3 +80,19 @@ def test_exact_median_of_many_values_ties_and_outliers(spark):
     for df in (values, odd, tied, tied.limit(1)):
         assert exact_median(df, F.col("v")) == df.agg(F.median("v")).first()[0]
     assert exact_median(tied.where("v > 9"), F.col("v")) is None
+
+
+def test_wind_regression_matches_numpy(spark, sf0001):
+    got = {r["metric"]: r["value"] for r in W.weather_wind_regression(spark, sf0001).collect()}
+    parts = []
+    for part in W._split_time(W.clean_from(spark, sf0001)):
+        d = part.select(*W.WIND_FEATURES, "wind_speed").toPandas().to_numpy(float)
+        x = d[:, :-1] / np.abs(d[:, :-1]).sum(axis=1, keepdims=True)
+        parts.append((np.column_stack([np.ones(len(x)), x]), d[:, -1]))
+    (x, y), (x_test, y_test) = parts
+    beta = np.linalg.lstsq(x, y, rcond=None)[0]
+    rest = y_test - x_test @ beta
+    assert (got["n_train"], got["n_test"]) == (len(y), len(y_test))
+    assert got["r2_train"] == pytest.approx(1 - np.mean((y - x @ beta) ** 2) / y.var(), abs=1e-6)
+    assert got["rmse"] == pytest.approx(np.sqrt(np.mean(rest ** 2)), rel=1e-5)
+    assert got["median_ae"] == pytest.approx(np.median(np.abs(rest)), rel=1e-4)
