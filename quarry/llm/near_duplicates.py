@@ -8,21 +8,24 @@ weighted Jaccard similarity reaches the threshold.
 2. Improved consistent weighted sampling draws one shingle in each of ``BANDS * ROWS`` hashed parts
    of a document; two documents draw the same one with the probability of their similarity.
    Documents that agree on all draws of a band are candidates.
-3. Copies with the same words are one candidate. Within a band's bucket every document is compared
-   with the smallest id only, so a bucket of any size gives one pair per document. Where groups
-   are still separate within a bucket, each is compared with members of the largest, and with the
-   smallest id among those that share a second band as well. A similar pair shares dozens of such
-   pairs of bands, each with few other documents.
-4. Candidates are verified on their whole texts, and links are closed into groups.
+3. Copies with the same words are one candidate. Within a band's bucket every document is first
+   compared with the smallest id only, on their whole texts. That joins most groups at one pair per
+   document.
+4. Buckets that still hold several groups are chained into neighbourhoods, and within one all texts
+   are compared with each other, so no candidate is left out. A task takes two blocks of texts and
+   finds all their similarities at once by a matrix product. The texts of a large neighbourhood are
+   dealt by total weight, as those of similar documents are close.
+5. Links are closed into groups.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm.components import connected_components
@@ -35,10 +38,13 @@ SHINGLE = 5
 IDF_SLOTS = 1 << 18
 #: A pair at similarity 0.8 shares one of 48 bands of 8 draws with probability 0.9998.
 BANDS, ROWS = 48, 8
-#: Members of a bucket's largest group that the other groups in it are compared with.
-PROBES = 4
+#: Texts, and bytes of text, in a block; a task compares two blocks.
+BLOCK_TEXTS, BLOCK_BYTES = 1024, 4 << 20
 
 _IDF_BLOCK = 1 << 12
+#: Shingles in more texts of a task than this are multiplied as a matrix, others paired one by one.
+_RARE = 16
+_MATRIX_COLUMNS = 2048
 
 
 def _shingles(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -110,11 +116,14 @@ def _unit(seed: np.ndarray, draw: int) -> np.ndarray:
             + np.float32(0.5)) * np.float32(2.0 ** -24)
 
 
-def _draws(words: Words, size: int, idf: np.ndarray, parts: int) -> np.ndarray:
-    """One consistent weighted sample for each hashed part of each text (rows: texts)."""
+def _draws(words: Words, size: int, idf: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray]:
+    """One consistent weighted sample for each hashed part of each text (rows: texts), and the
+    total weight of each text."""
     texts = len(words.bounds) - 1
     text, shingle, count = _bag(words, size)
-    weight = np.log(count * idf[_slots(shingle)])
+    weight = count * idf[_slots(shingle)]
+    total = np.bincount(text, weight, texts)
+    weight = np.log(weight)
     rate = -np.log(_unit(shingle, 1) * _unit(shingle, 2))
     level = np.floor(weight / rate + (shift := _unit(shingle, 3)))
     rank = np.log(-np.log(_unit(shingle, 4) * _unit(shingle, 5))) - rate * (level - shift) - rate
@@ -138,7 +147,7 @@ def _draws(words: Words, size: int, idf: np.ndarray, parts: int) -> np.ndarray:
         ready = filled[row, source]
         drawn[row[ready], part[ready]] = drawn[row[ready], source[ready]]
         row, part = row[~ready], part[~ready]
-    return drawn
+    return drawn, total
 
 
 def _sketch(size: int, idf, bands: int, rows: int):
@@ -149,7 +158,8 @@ def _sketch(size: int, idf, bands: int, rows: int):
             for start, stop in row_blocks(offsets):
                 cut = offsets[start:stop + 1]
                 words = hash_words(data[cut[0]:cut[-1]], cut - cut[0])
-                drawn = mix(_draws(words, size, idf.value, bands * rows)) * weights
+                drawn, total = _draws(words, size, idf.value, bands * rows)
+                drawn = mix(drawn) * weights
                 keys = mix(drawn.reshape(-1, bands, rows).sum(axis=2, dtype=np.uint64)).view(np.int64)
                 empty = np.diff(words.bounds) == 0
                 lists = pa.ListArray.from_arrays(
@@ -157,6 +167,7 @@ def _sketch(size: int, idf, bands: int, rows: int):
                 yield pa.record_batch({
                     "doc_id": batch["doc_id"][start:stop],
                     "same_words": pa.array(sequence_hashes(words).view(np.int64), mask=empty),
+                    "weight": pa.array(total, pa.float64()), "n_bytes": pa.array(np.diff(cut), pa.int64()),
                     "bands": lists})
     return sketch
 
@@ -187,6 +198,80 @@ def _verify(size: int, idf, threshold: float):
     return verify
 
 
+def _shared_weight(text: np.ndarray, shingle: np.ndarray, count: np.ndarray, weight: np.ndarray,
+                   texts: int, left: int, right: int) -> np.ndarray:
+    """Weight that texts before ``left`` (rows) share with texts from ``right`` on (columns).
+
+    Only entries whose row is the earlier text are whole.
+    """
+    # The k-th occurrence of a shingle is an element of its own, so common counts need no minimum.
+    nth = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+    text, weight = np.repeat(text, count), np.repeat(weight, count)
+    element = mix(np.repeat(shingle, count) + mix(nth))
+    order = np.lexsort((text, element))
+    text, weight, element = text[order], weight[order], element[order]
+    first = np.flatnonzero(np.concatenate(([True], element[1:] != element[:-1])))
+    spread = np.diff(np.append(first, len(element)))
+    often = np.repeat(spread > _RARE, spread)
+    shared = np.zeros(texts * texts)
+    row, value, key = text[~often], weight[~often], element[~often]
+    for step in range(1, _RARE):
+        at = np.flatnonzero(key[step:] == key[:-step])
+        if not len(at):
+            break
+        shared += np.bincount(row[at] * texts + row[at + step], value[at], texts * texts)
+    shared = shared.reshape(texts, texts)[:left, right:]
+    row, value = text[often], np.sqrt(weight[often])
+    column = np.repeat(np.arange((spread > _RARE).sum()), spread[spread > _RARE])
+    for start in range(0, int(column[-1]) + 1 if len(column) else 0, _MATRIX_COLUMNS):
+        a, b = np.searchsorted(column, (start, start + _MATRIX_COLUMNS))
+        block = np.zeros((texts, _MATRIX_COLUMNS))
+        block[row[a:b], column[a:b] - start] = value[a:b]
+        shared += block[:left] @ block[right:].T
+    return shared
+
+
+def _first_connected(a: np.ndarray, b: np.ndarray, n: int) -> np.ndarray:
+    """The smallest number that each of ``n`` is connected with by the links ``a``-``b``."""
+    label = np.arange(n)
+    while True:
+        before = label.copy()
+        np.minimum.at(label, a, before[b])
+        np.minimum.at(label, b, before[a])
+        label = label[label]
+        if (label == before).all():
+            return label
+
+
+def _link_blocks(size: int, idf, threshold: float):
+    """Compare all texts of one block with all of another, or of one block with each other."""
+    def link(table: pa.Table) -> pa.Table:
+        table = table.sort_by([("block", "ascending"), ("id", "ascending")])
+        ids, block = table["id"].to_numpy(), table["block"].to_numpy()
+        n = len(ids)
+        left, right = n, 0
+        if table["low"][0] != table["high"][0]:
+            left = right = int((block == table["low"][0].as_py()).sum())
+        data, offsets = text_buffer(table["text"])
+        bags = []
+        for start, stop in row_blocks(offsets):
+            cut = offsets[start:stop + 1]
+            text, shingle, count = _bag(hash_words(data[cut[0]:cut[-1]], cut - cut[0]), size)
+            bags.append((text + start, shingle, count))
+        text, shingle, count = map(np.concatenate, zip(*bags))
+        weight = idf.value[_slots(shingle)].astype(np.float64)
+        total = np.bincount(text, count * weight, n)
+        shared = _shared_weight(text, shingle, count, weight, n, left, right)
+        union = np.maximum(total[:left, None] + total[None, right:] - shared, 1e-12)
+        a, b = np.nonzero(shared >= (threshold - 1e-9) * union)
+        b += right
+        a, b = a[a < b], b[a < b]
+        first = _first_connected(a, b, n)
+        linked = np.flatnonzero(first < np.arange(n))
+        return pa.table({"a": pa.array(ids[first[linked]], pa.int64()), "b": pa.array(ids[linked], pa.int64())})
+    return link
+
+
 def _keep_listed(bitmap):
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -195,14 +280,18 @@ def _keep_listed(bitmap):
     return keep
 
 
-def _similar_pairs(spark: SparkSession, pairs: DataFrame, documents: DataFrame, size: int, idf,
-                   threshold: float) -> DataFrame:
+def _texts_of(ids: DataFrame, documents: DataFrame) -> DataFrame:
+    """``doc_id`` and ``text`` of at least the documents in ``ids`` (``doc_id``)."""
+    bitmap = documents.sparkSession.sparkContext.broadcast(
+        key_filter(ids.select(F.xxhash64("doc_id").alias("key")), "key"))
+    return (documents.select("doc_id", "text", F.xxhash64("doc_id").alias("key"))
+            .mapInArrow(_keep_listed(bitmap), "doc_id long, text string"))
+
+
+def _similar_pairs(pairs: DataFrame, documents: DataFrame, size: int, idf, threshold: float) -> DataFrame:
     """The candidate pairs (``a``, ``b``) whose whole texts reach the threshold."""
     pairs = materialize(pairs)
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    bitmap = spark.sparkContext.broadcast(key_filter(ids.select(F.xxhash64("doc_id").alias("key")), "key"))
-    texts = (documents.select("doc_id", "text", F.xxhash64("doc_id").alias("key"))
-             .mapInArrow(_keep_listed(bitmap), "doc_id long, text string"))
+    texts = _texts_of(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), documents)
     return materialize(
         pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
         .join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
@@ -210,6 +299,41 @@ def _similar_pairs(spark: SparkSession, pairs: DataFrame, documents: DataFrame,
         .mapInArrow(_verify(size, idf, threshold), "a long, b long, similarity double"))
 
 
+def _blocks() -> Column:
+    """Blocks that the texts of a group need."""
+    return F.ceil(F.greatest(F.count("*") / BLOCK_TEXTS, F.sum("n_bytes") / BLOCK_BYTES))
+
+
+def _neighbourhood_links(near: DataFrame, documents: DataFrame, size: int, idf, threshold: float) -> DataFrame:
+    """Links (``a``, ``b``) that connect all similar documents within each neighbourhood.
+
+    ``near`` has ``id``, its neighbourhood ``component``, its total ``weight`` and ``n_bytes``.
+    """
+    near = materialize(near)
+    # Small neighbourhoods share tasks. In a large one a text meets those of its own class of
+    # weight and of the next ones; texts further apart cannot reach the threshold.
+    bundles = 4 * int(near.agg(_blocks()).first()[0] or 1)
+    large = (near.groupBy("component").agg(_blocks().alias("blocks")).where("blocks > 1")
+             .select("component", F.lit(True).alias("large")))
+    level = F.floor(F.log("weight") / (math.log(1 / threshold) + 1e-6))
+    party = lambda owner, level: F.struct(owner.alias("owner"), level.cast("long").alias("level"))
+    parties = (near.join(F.broadcast(large), "component", "left")
+               .select("id", "n_bytes", F.explode(
+                   F.when(F.col("large"), F.array(*(party(F.col("component"), x) for x in (level, level - 1))))
+                   .otherwise(F.array(party(F.pmod(F.xxhash64("component"), F.lit(bundles)), F.lit(-2))))).alias("party")))
+    split = parties.groupBy("party").agg(_blocks().alias("blocks")).where("blocks > 1")
+    dealt = (parties.join(F.broadcast(split), "party", "left")
+             .withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+             .withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
+             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+             .select("id", "party.owner", "party.level", "block", F.least("block", "other").alias("low"),
+                     F.greatest("block", "other").alias("high")))
+    texts = _texts_of(near.select(F.col("id").alias("doc_id")), documents)
+    return materialize(dealt.join(texts.withColumnRenamed("doc_id", "id"), "id")
+                       .groupBy("owner", "level", "low", "high")
+                       .applyInArrow(_link_blocks(size, idf, threshold), "a long, b long"))
+
+
 def near_duplicate_groups(documents: DataFrame, threshold: float = 0.8, shingle: int = SHINGLE,
                           bands: int = BANDS, rows: int = ROWS) -> DataFrame:
     """Assign every document to its group of near duplicates.
@@ -226,37 +350,26 @@ def near_duplicate_groups(documents: DataFrame, threshold: float = 0.8, shingle:
     documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     idf = spark.sparkContext.broadcast(shingle_idf(documents, shingle))
     sketches = materialize(documents.mapInArrow(_sketch(shingle, idf, bands, rows),
-                                                "doc_id long, same_words long, bands array<long>"))
+                                                "doc_id long, same_words long, weight double, n_bytes long, "
+                                                "bands array<long>"))
     copies = (sketches.where("same_words IS NOT NULL").groupBy("same_words")
-              .agg(F.min("doc_id").alias("first_id"), F.first("bands").alias("bands")))
+              .agg(F.min("doc_id").alias("first_id"), F.first("bands").alias("bands"),
+                   F.first("weight").alias("weight"), F.max("n_bytes").alias("n_bytes")))
     members = copies.select("first_id", F.explode("bands").alias("band"))
     leaders = members.groupBy("band").agg(F.min("first_id").alias("a"), F.count("*").alias("n")).where("n > 1")
     members = materialize(members.join(leaders.select("band", "a"), "band"))
     pairs = members.select("a", F.col("first_id").alias("b")).where("a < b").distinct()
-    links = _similar_pairs(spark, pairs, documents, shingle, idf, threshold)
+    links = _similar_pairs(pairs, documents, shingle, idf, threshold)
     groups = connected_components(links)
 
-    # Buckets that still hold several groups: every group meets some members of the largest one.
-    placed = (members.join(groups.withColumnRenamed("id", "first_id"), "first_id", "left")
-              .groupBy("band", F.coalesce("component", "first_id").alias("component"))
-              .agg(F.array_distinct(F.array(*(F.min_by("first_id", F.xxhash64("first_id", "band", F.lit(i)))
-                                              for i in range(PROBES)))).alias("some"), F.count("*").alias("n")))
-    largest = (placed.groupBy("band").agg(F.max_by("some", F.struct("n", "component")).alias("others"),
-                                          F.max(F.struct("n", "component"))["component"].alias("main"),
-                                          F.count("*").alias("groups")).where("groups > 1"))
-    rest = materialize(placed.join(largest, "band").withColumn("member", F.col("some")[0]))
-    # Unrelated documents around one common passage often share a band and hardly ever two, so
-    # each also meets the smallest id of its buckets of two bands.
-    crossed = F.flatten(F.transform("bands", lambda x: F.transform(
-        F.filter("bands", lambda y: y > x), lambda y: F.xxhash64(x, y))))
-    twice = materialize(rest.groupBy("member").agg(F.collect_set("band").alias("bands"))
-                        .select("member", F.explode(crossed).alias("two_bands")))
-    firsts = twice.groupBy("two_bands").agg(F.min("member").alias("other"), F.count("*").alias("n")).where("n > 1")
-    more = (rest.where("component <> main").select("member", F.explode("others").alias("other")).union(twice.join(firsts, "two_bands").select("member", "other"))
-            .where("member <> other")
-            .select(F.least("member", "other").alias("a"), F.greatest("member", "other").alias("b")).distinct())
-    links = links.union(_similar_pairs(spark, more, documents, shingle, idf, threshold))
-    groups = connected_components(links)
+    mixed = (members.join(groups.withColumnRenamed("id", "first_id"), "first_id", "left")
+             .groupBy("band").agg(F.min(F.coalesce("component", "first_id")).alias("low"),
+                                  F.max(F.coalesce("component", "first_id")).alias("high"))
+             .where("low < high").select("band"))
+    near = connected_components(members.join(mixed, "band").select("a", F.col("first_id").alias("b")))
+    near = near.join(copies.select(F.col("first_id").alias("id"), "weight", "n_bytes"), "id")
+    more = _neighbourhood_links(near, documents, shingle, idf, threshold)
+    groups = connected_components(links.select("a", "b").union(more))
 
     return (sketches.select("doc_id", "same_words")
             .join(copies.select("same_words", "first_id"), "same_words", "left")

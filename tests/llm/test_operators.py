@@ -95,6 +95,20 @@ def test_near_duplicates_are_grouped(spark):
     assert got == want
 
 
+def test_near_duplicates_among_longer_texts_with_the_same_passage(spark, monkeypatch):
+    rng = random.Random(11)
+    passage = prose(rng, 200)
+    own = lambda i, n: " ".join(f"own{i}x{k}" for k in range(n))
+    rows = [(i, f"{passage} {own(i, 10)}") for i in range(300)]
+    rows += [(1000 + i, f"{passage} {own(1000 + i, 2)}") for i in range(2)]
+    want = {i: i for i, _ in rows} | {1001: 1000}
+    for texts in (near_duplicates.BLOCK_TEXTS, 100):  # in one block and in many
+        monkeypatch.setattr(near_duplicates, "BLOCK_TEXTS", texts)
+        # Four single draws put nearly all texts in the same buckets.
+        got = near_duplicates.near_duplicate_groups(table(spark, rows), bands=4, rows=1).collect()
+        assert {r.doc_id: r.group_id for r in got} == want
+
+
 def test_packing_fills_sequences_without_conflicts(spark, texts):
     rows = table(spark, texts)
     layout = packing.pack_documents(rows, capacity=700).collect()
