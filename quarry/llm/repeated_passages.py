@@ -84,11 +84,11 @@ def _confirm(table: pa.Table) -> pa.Table:
     recurs[order[:-1][same]] = True
     ends = np.cumsum([len(w) for w in sent])
     parts = np.split(recurs, ends[:-1])
-    some = [i for i, p in enumerate(parts) if p.any()]
+    some = pa.array([i for i, p in enumerate(parts) if p.any()], pa.int64())
     return pa.table({
         "bucket": table["bucket"].take(some),
         "shard": table["shard"].take(some),
-        "recurs": pa.array([np.packbits(parts[i]).tobytes() for i in some], pa.binary()),
+        "recurs": pa.array([np.packbits(parts[i]).tobytes() for i in some.to_pylist()], pa.binary()),
     })
 
 

@@ -55,6 +55,12 @@ def test_repeated_passages_match_brute_force(spark, texts):
     assert untouched[65] == " \n " and untouched[63] is None
 
 
+def test_long_texts_without_a_repeat_stay_whole(spark):
+    rows = [(i, " ".join(f"only{i}x{k}" for k in range(60))) for i in range(5)]
+    got = repeated_passages.remove_repeated_passages(table(spark, rows)).collect()
+    assert sorted((r.doc_id, r.n_words, r.n_removed, r.text) for r in got) == [(i, 60, 0, t) for i, t in rows]
+
+
 def test_benchmark_passages_match_brute_force(spark, texts):
     items = [(1, " ".join(texts[42][1].split()[25:45]).upper()), (2, "w1"), (3, None), (4, "w1"), (5, "??"),
              (6, "naïve ÜnïCode")]
