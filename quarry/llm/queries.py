@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from quarry.llm import (chat_templates, decontamination, html_content, labelled, near_duplicates,
                         packing, quality, repeated_passages, toxicity, url_rules, vector_search)
 from quarry.llm.url_rules import Rule
+from quarry.session import materialize
 from quarry.sources.tables import read_table
 
 #: Which sites and sections a crawl keeps, then words that mark spam sites anywhere in a URL.
@@ -24,8 +25,14 @@ URL_RULES = [
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lay all documents out in training sequences of 8,192 bytes."""
-    return packing.pack_documents(read_table(spark, data_dir, "documents"))
+    """Lay all documents out in training sequences of 8,192 bytes, near duplicates in different ones."""
+    documents = read_table(spark, data_dir, "documents")
+    groups = near_duplicates.near_duplicate_groups(documents).groupBy("doc_id").agg(F.min("group_id").alias("group_id"))
+    # Texts without words are in no group, so their exact copies are told by a hash.
+    wordless = F.when(~F.col("text").rlike(r"[0-9A-Za-z]|[^\x00-\x7F]"), F.xxhash64("text"))
+    sizes = documents.select("doc_id", "source", F.octet_length("text").alias("size"), wordless.alias("wordless"))
+    placed = materialize(sizes.join(groups, "doc_id", "left"))
+    return packing.pack_documents(placed, length=F.col("size"), cluster=F.coalesce("wordless", "group_id"))
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quarry.llm import (chat_templates, decontamination, html_content, labelled, near_duplicates,
-                        packing, quality, repeated_passages, toxicity, url_rules, vector_search)
+                        packing, quality, queries, repeated_passages, toxicity, url_rules, vector_search)
 
 WORDS = [f"w{i}" for i in range(400)]
 EXTRA = "doc_id long, text string, lang string, source string, shard int, size int, band string"
@@ -135,6 +135,15 @@ def test_packing_fills_sequences_without_conflicts(spark, texts):
         assert all(a[1] == b[0] for a, b in zip(spans, spans[1:]))
 
 
+def test_near_duplicates_are_packed_apart(spark, tmp_path):
+    base = prose(random.Random(3), 200)
+    rows = [(i, f"{base} edit{i}", "en", f"s{i}", 1) for i in range(4)] + [(4 + i, "?!", "en", f"s{i + 4}", 2) for i in range(2)]
+    (spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+     .write.parquet(f"{tmp_path}/documents.parquet"))
+    sequence = {r.doc_id: r.sequence_id for r in queries.packed_sequences(spark, str(tmp_path)).collect()}
+    assert len({sequence[i] for i in range(4)}) == 4 and sequence[4] != sequence[5]
+
+
 def test_best_fit_takes_the_tightest_bin_without_conflict():
     none = np.array([-1] * 4)
     bins = packing.best_fit(np.array([6, 7, 3, 4]), none, none, 10)
