@@ -291,3 +291,14 @@ def test_corpus_pipeline_stages_keep_columns(spark, sf0001):
         assert stage(spark, documents, sf0001).columns == corpus_pipeline.COLUMNS, name
     layout = corpus_pipeline.run(spark, sf0001)
     assert 0 < layout.select("doc_id").distinct().count() <= documents.count()
+
+
+def test_corpus_pipeline_keeps_a_repeated_row_once(spark, sf0001):
+    import corpus_pipeline
+    rng = random.Random(9)
+    rows = [(i, prose(rng, 80), "en", f"s{i}", 1) for i in (1, 2, 3, 3)]
+    rows[3] = rows[2]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    for _, stage in corpus_pipeline.STAGES:
+        docs = stage(spark, docs, sf0001)
+    assert sorted((r.doc_id, r.length) for r in docs.collect()) == [(i, len(t)) for i, t, *_ in rows[:3]]
