@@ -9,8 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import (chat_templates, decontamination, html_content, labelled, near_duplicates,
-                        packing, quality, repeated_passages, toxicity, url_rules, vector_search)
+from quarry.llm import (chat_templates, clusters, decontamination, html_content, labelled, licenses, manifest,
+                        near_duplicates, packing, quality, repeated_passages, toxicity, url_rules, vector_search)
 from quarry.llm.url_rules import Rule
 from quarry.session import materialize
 from quarry.sources.tables import read_table
@@ -110,3 +110,38 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     scores = quality.score_quality(documents, quality.train_quality(sample))
     return scores.select("doc_id", labelled.held_out().alias("held_out"), "score",
                          (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that each document names, and where."""
+    found = licenses.scan_licenses(read_table(spark, data_dir, "documents"))
+    return found.withColumns({c: F.array_join(c, ",") for c in ("base_labels", "labels")})
+
+
+def document_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's place in the corpus's hash tree, and whether a changed text would be noticed.
+
+    For every second document (by a hash of its id) the check is run on its text without line feeds.
+    """
+    documents = read_table(spark, data_dir, "documents")
+    changed = F.when(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 2 == 0,
+                     F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text"))
+    found = manifest.leaf_digest(*(F.col(c) for c in ("doc_id", "source", "lang", "n_chars")), changed)
+    proofs = manifest.build_manifest(documents.withColumn("found", found), "found")
+    siblings = F.array_join(F.transform("path", lambda s: F.concat(s["before"], s["after"])), "")
+    return (proofs.select("doc_id", "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"),
+                          manifest.fold(F.col("found"), F.col("path")).alias("folded_root"))
+            .withColumn("verified", F.col("folded_root") == F.col("root")))
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cluster of every embedding, with the spread of each cluster and of all."""
+    placed, centroids = clusters.cluster_vectors(read_table(spark, data_dir, "embeddings"))
+    placed = materialize(placed)
+    spread = placed.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))
+    digests = spark.createDataFrame([(i, clusters.centroid_digest(c)) for i, c in enumerate(centroids)],
+                                    "cluster int, centroid_sha256 string")
+    # One row for each centroid.
+    summary = digests.join(spread, "cluster").withColumn("inertia", spread.agg(F.sum("cluster_inertia")).scalar())
+    return (placed.join(F.broadcast(summary), "cluster")
+            .select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256"))
