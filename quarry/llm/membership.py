@@ -7,7 +7,10 @@ join behind the filter removes them. Filling up costs speed, never rows.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -38,3 +41,19 @@ def passes(bitmap: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """Which of the (unsigned 64-bit) keys may be in the filter."""
     slot = keys >> np.uint64(64 - BITS)
     return (bitmap[(slot >> np.uint64(3)).astype(np.int64)] >> (slot & np.uint64(7)).astype(np.uint8)) & 1 > 0
+
+
+def may_be_in(keys: DataFrame, column: str) -> Callable[[Column], Column] | None:
+    """A test of long columns against the values of ``keys``, or None if there are none.
+
+    Only the tested column is sent to Python, so rows with long texts can be split by it cheaply.
+    """
+    bitmap = key_filter(keys, column)
+    if not bitmap.any():
+        return None
+    shared = keys.sparkSession.sparkContext.broadcast(bitmap)
+
+    @F.pandas_udf("boolean")
+    def test(values: pd.Series) -> pd.Series:
+        return pd.Series(passes(shared.value, values.to_numpy().view(np.uint64)))
+    return test
