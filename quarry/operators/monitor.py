@@ -37,6 +37,54 @@ def wasserstein(current: DataFrame, baseline: DataFrame, value: str, keys: Seque
     return cdf.groupBy(*keys).agg(F.sum("c").alias("n"), F.sum(step).alias("distance"))
 
 
+def _decile_cuts(counts: DataFrame) -> DataFrame:
+    """Distinct deciles of each ``feature`` as the sorted array ``cuts``, from counts of distinct numbers.
+
+    Decile i is the smallest number with at least i tenths of the values at or below it.
+    """
+    ordered = Window.partitionBy("feature").orderBy("number")
+    total = F.sum("n").over(Window.partitionBy("feature"))
+    reached = lambda rows: F.least(F.floor(10 * rows / total), F.lit(9))
+    below = F.sum("n").over(ordered)
+    return (counts.withColumn("is_cut", reached(below) > reached(below - F.col("n"))).where("is_cut")
+            .groupBy("feature").agg(F.array_sort(F.collect_list("number")).alias("cuts")))
+
+
+def stability_index(rows: DataFrame, period: str, baseline, numbers: Sequence[str], texts: Sequence[str],
+                    floor: float = 0.0001) -> DataFrame:
+    """Population stability index of each column per ``period`` against the ``baseline`` period.
+
+    Text columns have a bin for each value, numbers are cut at the baseline's deciles (a number equal to
+    a cut belongs below it), and NULL is a bin of its own. Shares are raised to at least ``floor``.
+    Returns ``period``, ``feature``, ``n`` and ``psi``, which is NULL without baseline rows.
+
+    Rows are first reduced to counts of distinct values, and everything else runs on those.
+    """
+    column = lambda name, number, text: F.struct(F.lit(name).alias("feature"), number.cast("double").alias("number"),
+                                                 text.cast("string").alias("text"))
+    none = F.lit(None)
+    features = [column(c, F.col(c), none) for c in numbers] + [column(c, none, F.col(c)) for c in texts]
+    counts = (rows.select(period, F.explode(F.array(*features)).alias("f")).groupBy(period, "f.feature", "f.number", "f.text")
+              .agg(F.count(F.lit(1)).alias("n")))
+    cuts = _decile_cuts(counts.where((F.col(period) == baseline) & F.col("number").isNotNull()))
+    number_bin = F.size(F.filter(F.coalesce("cuts", F.array().cast("array<double>")), lambda cut: cut < F.col("number")))
+    # "=" keeps a NULL apart from every value.
+    label = F.coalesce(F.concat(F.lit("="), F.coalesce(F.col("text"), F.when(F.col("number").isNotNull(), number_bin)
+                                                       .cast("string"))), F.lit(""))
+    binned = (counts.join(cuts, "feature", "left").groupBy(period, "feature", label.alias("bin"))
+              .agg(F.sum("n").alias("n")))
+    share = F.col("n") / F.sum("n").over(Window.partitionBy(period, "feature"))
+    shares = binned.select(period, "feature", "bin", "n", share.alias("share"))
+    base = shares.where(F.col(period) == baseline).select("feature", "bin", F.col("share").alias("base"))
+    totals = shares.groupBy(period, "feature").agg(F.sum("n").alias("total"))
+    bins = totals.join(shares.select("feature", "bin").distinct(), "feature")
+    both = bins.join(shares, [period, "feature", "bin"], "left").join(base, ["feature", "bin"], "left")
+    p, q = (F.greatest(F.coalesce(F.col(c), F.lit(0.0)), F.lit(floor)) for c in ("share", "base"))
+    return (both.groupBy(period, "feature")
+            .agg(F.first("total").alias("n"), F.count("base").alias("known"), F.sum((p - q) * F.log(p / q)).alias("psi"))
+            .select(period, "feature", "n", F.when(F.col("known") > 0, F.col("psi")).alias("psi")))
+
+
 def _mahalanobis_sq(cols: Sequence[str], mu: np.ndarray, inv: np.ndarray) -> Column:
     diffs = [F.col(c) - F.lit(float(m)) for c, m in zip(cols, mu)]
     terms = []

@@ -35,6 +35,16 @@ def clean_tokens(text: Column, stop_words: Sequence[str] = STOP_WORDS) -> Column
     return F.filter(toks, lambda x: (F.length(x) > 1) & ~F.array_contains(stops, x))
 
 
+def plain_words(text: Column) -> Column:
+    """Lower-case words between white space, of two characters or more.
+
+    Punctuation and characters outside printable ASCII are deleted first, which joins what stood
+    around them; ASCII white space stays.
+    """
+    kept = F.regexp_replace(text, r"[^a-zA-Z0-9\x20\x09-\x0D]", "")
+    return F.filter(F.split(F.lower(kept), r"[\x20\x09-\x0D]+"), lambda w: F.length(w) > 1)
+
+
 def term_frequencies(tokens: DataFrame, doc: str = "doc_id", col: str = "tokens") -> DataFrame:
     """(doc, term, count) for every term occurring in a document.
 

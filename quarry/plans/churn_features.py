@@ -74,9 +74,7 @@ def churn_select_k_best(spark: SparkSession, data_dir: str, k: int = 10) -> Data
     from pyspark.sql import Window
     w = Window.orderBy(F.col("f").desc_nulls_last(), F.col("feature"))
     ranked = out.withColumn("rank", F.row_number().over(w).cast("int"))
-    return ranked.select("feature", "f", "p_value",
-                         "rank",
-                         (F.col("f").isNotNull() & (F.col("rank") <= k)).alias("selected"))
+    return ranked.select("feature", "f", "p_value", "rank", (F.col("rank") <= k).alias("selected"))
 
 
 def churn_feature_importance(spark: SparkSession, data_dir: str, trees: int = 100) -> DataFrame:

@@ -8,6 +8,7 @@ and a price profile per segment.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import ClusteringEvaluator
 from pyspark.ml.feature import StringIndexer
@@ -16,8 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quarry.functions.hashing import uniform
 from quarry.operators.clean import empty_columns, fill_missing, latest_per_key
 from quarry.operators.geo import radius_join
+from quarry.operators.networks import Variant, repeated_holdout_errors
 from quarry.operators.stats import correlations
 from quarry.operators.windows import top_n_per_group, wide_ranks
 from quarry.session import materialize, work_dir
@@ -269,3 +272,36 @@ def listings_filled(spark: SparkSession, data_dir: str) -> DataFrame:
 def listing_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson correlation of every pair of numeric measures of the current listings."""
     return correlations(listings_current_from(spark, data_dir), MEASURES)
+
+
+#: Networks that predict a listing's price: plain inputs, standardised ones, longer training, more layers.
+PRICE_NETWORKS = [Variant("A", 1, 50, standardised=False), Variant("B", 1, 50), Variant("C", 1, 100), Variant("D", 3, 50)]
+
+
+def listing_price_network(spark: SparkSession, data_dir: str, repeats: int = 50, seed: int = SEED) -> DataFrame:
+    """Test error of small neural networks that predict the logarithm of a listing's price.
+
+    Each repeat trains new networks on a random 70% of the listings. A missing input (a measure that no
+    listing has) counts as 0.
+    """
+    rows = listings_filled(spark, data_dir)
+    measures = ["reviews", "overall_satisfaction", "accommodates", "bedrooms", "latitude", "longitude"]
+    kinds = [r[0] for r in rows.select("room_type").distinct().orderBy("room_type").collect()]
+    inputs = [F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in measures]
+    inputs += [F.col("room_type").eqNullSafe(F.lit(kind)).cast("double") for kind in kinds]
+    target = F.signum("price") * F.log1p(F.abs("price"))
+    train = F.array(*[uniform(seed + r, "room_id") < 0.7 for r in range(repeats)])
+    rows = materialize(rows.select(F.array(*inputs).alias("x"), target.alias("y"), train.alias("train")))
+    stats = rows.agg(F.avg("y").alias("level"), F.var_pop("y").alias("variance"), *[f(F.col("x")[i]).alias(f"{name}{i}") for i in range(len(inputs))
+                                                         for name, f in (("mean", F.avg), ("dev", F.stddev_pop))]).first()
+    schema = ("variant string, hidden_layers int, epochs int, mean_mse double, std_mse double, "
+              "target_variance double")
+    if stats["variance"] is None:
+        return spark.createDataFrame([], schema)
+    mean, deviation = (np.array([stats[f"{name}{i}"] for i in range(len(inputs))]) for name in ("mean", "dev"))
+    errors = repeated_holdout_errors(rows, PRICE_NETWORKS, mean, deviation, repeats, seed, stats["level"])
+    scored = {name: e[~np.isnan(e)] for name, e in errors.items()}
+    return spark.createDataFrame(
+        [(v.name, v.hidden_layers, v.epochs, float(e.mean()) if len(e) else None,
+          float(e.std(ddof=1)) if len(e) > 1 else None, stats["variance"])
+         for v in PRICE_NETWORKS for e in [scored[v.name]]], schema)

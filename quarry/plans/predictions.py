@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from quarry.functions.dates import epoch_micros_to_date, iso_week_monday
 from quarry.operators import evaluation as ev
 from quarry.operators.clean import earliest_per_key, latest_per_key
-from quarry.operators.monitor import outlier_flag, robust_envelope, wasserstein
+from quarry.operators.monitor import outlier_flag, robust_envelope, stability_index, wasserstein
 from quarry.operators.sampling import draw_with_replacement
 from quarry.operators.windows import change_points
 from quarry.session import materialize, path_exists, work_dir
@@ -235,6 +235,13 @@ def feature_drift_wasserstein(spark: SparkSession, data_dir: str) -> DataFrame:
         "month", "feature", "n", "distance")
 
 
+def request_feature_psi(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each month's requests have moved from the baseline month, per request feature."""
+    year, month = BASELINE
+    return stability_index(parsed_from(spark, data_dir).where(F.col("year") == year), "month", month,
+                           ["age", "num_streams"], ["country", "subscriber_type"])
+
+
 def drift_report(spark: SparkSession, data_dir: str, threshold: float = 0.1) -> DataFrame:
     """Monthly class mix, weighted F1, pooled feature distance and a score-drop alert."""
     parsed = materialize(parsed_from(spark, data_dir).where(F.col("year") == 2024).select(

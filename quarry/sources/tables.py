@@ -52,6 +52,13 @@ SCHEMAS: dict[str, T.StructType] = {
     "venue_responses": _schema(
         ("response_id", _L), ("neighborhood", _S), ("latitude", _D), ("longitude", _D),
         ("radius", _I), ("requested_at", _TS_NTZ), ("body", _S)),
+    "survey_answers": _schema(
+        ("respondent_id", _L), ("topic", _S), ("answer", _S), ("answered_at", _TS_NTZ)),
+    "lexicon": _schema(("form", _S), ("lemma", _S)),
+    "area_pages": _schema(("page_id", _L), ("url", _S), ("html", _S)),
+    "images": _schema(
+        ("image_id", _L), ("pixels", T.ArrayType(T.FloatType(), True)),
+        ("embedding", T.ArrayType(T.FloatType(), True)), ("label", _I)),
     "documents": _schema(
         ("doc_id", _L), ("text", _S), ("lang", _S), ("source", _S), ("n_chars", _L)),
     "labels": _schema(("doc_id", _L), ("quality", _I), ("toxic", _I)),

@@ -12,7 +12,8 @@ from pyspark.sql import SparkSession
 
 TABLES = ["countries", "invoice_items", "subscribers", "invoices", "streams", "movies",
           "ratings", "prediction_log", "outcomes", "weather_hourly", "listings",
-          "venue_responses", "documents", "labels", "pages", "embeddings"]
+          "venue_responses", "documents", "labels", "pages", "embeddings", "survey_answers", "lexicon",
+          "area_pages", "images"]
 
 
 def data_root() -> str:

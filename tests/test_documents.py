@@ -64,3 +64,14 @@ def test_topics_sum_to_one(spark, sf001):
     for r in rows[:200]:
         assert abs(sum(r["mixture"]) - 1) < 1e-6
         assert r["dominant"] == r["mixture"].index(max(r["mixture"]))
+
+
+def test_postal_areas(spark):
+    # Made-up pages: the first sortable table counts, with or without closing tags.
+    head = "<tr><th>Postcode<th>Borough<th>Neighbourhood</tr>"
+    table = lambda rows, kind="wikitable sortable": f"<table class='{kind}'>{head}{rows}</table>"
+    cells = ("<tr><td>M1A</td><td>Not assigned</td><td>Not assigned</td></tr><tr><td>M3A<td><a href=x>North &amp; East</a><td>Park\n woods"
+             "<tr><td>M3A<td>North &amp; East<td>Not assigned<tr><td>M3A<td>North &amp; East<td>Park woods<tr><td>M3A<td>South<td>B<br>C")
+    pages = [(1, table("<tr><td>X<td>Y<td>Z", "wikitable") + table(cells) + table("<tr><td>Q<td>Q<td>Q")), (2, "<p>none"), (3, None)]
+    got = D.read_postal_areas(spark.createDataFrame(pages, "page_id long, html string")).collect()
+    assert sorted(map(tuple, got)) == [(1, "M3A", "North & East", "Park woods, North & East, Park woods"), (1, "M3A", "South", "B C")]

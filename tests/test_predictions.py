@@ -1,5 +1,8 @@
 """Prediction-log jobs against their reference SQL, and properties of the rest."""
 
+from collections import Counter
+
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -80,3 +83,25 @@ def test_drift_report_follows_its_definition(spark, sf001):
         assert r["f1_drop"] == pytest.approx(f1[1] - f1[month])
         assert r["alert"] == (f1[1] - f1[month] > 0.1)
     assert got[1]["distance_pooled"] == 0
+
+
+def test_stability_index_matches_numpy(spark, sf001):
+    rows = P.parsed_from(spark, sf001).where("year = 2024").select("month", "age", "num_streams", "country", "subscriber_type").collect()
+    for r in P.request_feature_psi(spark, sf001).collect():
+        values = {m: [x[r.feature] for x in rows if x.month == m] for m in (1, r.month)}
+        bins = lambda v: v
+        if r.feature in ("age", "num_streams"):
+            base = sorted(v for v in values[1] if v is not None)
+            cuts = sorted({base[-(-i * len(base) // 10) - 1] for i in range(1, 10)})
+            bins = lambda v: None if v is None else sum(c < v for c in cuts)
+        counts = {m: Counter(map(bins, v)) for m, v in values.items()}
+        share = lambda m, b: max(counts[m][b] / len(values[m]), 0.0001)
+        want = sum((share(r.month, b) - share(1, b)) * np.log(share(r.month, b) / share(1, b)) for b in {**counts[1], **counts[r.month]})
+        assert r.n == len(values[r.month]) and r.psi == pytest.approx(want, abs=1e-9)
+        assert r.month != 1 or r.psi == 0
+
+
+def test_stability_index_without_a_baseline(spark):
+    frame = spark.createDataFrame([(2, 1, None), (2, None, "a")], "month int, age int, country string")
+    got = P.stability_index(frame, "month", 1, ["age"], ["country"]).collect()
+    assert sorted((r.feature, r.n, r.psi) for r in got) == [("age", 2, None), ("country", 2, None)]
