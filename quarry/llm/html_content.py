@@ -27,7 +27,8 @@ SAMPLE_PAGES = 120
 
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|$)|<(script|style|noscript|template|textarea|svg|iframe)\b[^>]*>.*?(?:</\1\s*>|$)"
-    r"|<(/?)([a-zA-Z][a-zA-Z0-9]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.DOTALL | re.IGNORECASE)
+    # A quote opens a value only after an equals sign; elsewhere it is a character like others.
+    r"|<(/?)([a-zA-Z][a-zA-Z0-9]*)((?:=\s*\"[^\"]*\"|=\s*'[^']*'|[^>])*+)>|<[!?][^>]*>", re.DOTALL | re.IGNORECASE)
 _ATTRIBUTE = re.compile(r"\b(?:class|id|role|itemprop)\s*=\s*[\"']?([^\"'>]*)", re.IGNORECASE)
 _WORD = re.compile(r"[a-z]+")
 
@@ -52,6 +53,14 @@ _HINTS = (frozenset("article content post main entry story text body prose".spli
           frozenset("cookie consent notice popup modal alert newsletter subscribe share social login".split()))
 
 
+_ADVERTS = _HINTS[4]
+
+
+def _names(attributes: str) -> set[str]:
+    """Words of the attributes that name an element."""
+    return set(_WORD.findall(" ".join(_ATTRIBUTE.findall(attributes)).lower()))
+
+
 class Page:
     """Block elements of a page in order, with their text."""
 
@@ -60,8 +69,9 @@ class Page:
         self.links, self.marks = [0], [0]
         self.texts: list[tuple[int, str]] = []
         stack, names, linked, at = [0], ["body"], 0, 0
+        advert, nested = "", 0  # an inline advert's tag, and how many of its kind are open in it
         for match in _MARKUP.finditer(source):
-            if match.start() > at:
+            if match.start() > at and not advert:
                 self._text(stack[-1], source[at:match.start()], linked)
             at = match.end()
             tag = match[3] and match[3].lower()
@@ -71,6 +81,13 @@ class Page:
                 linked = 0 if match[2] else 1
             if tag == "br":
                 self.texts.append((stack[-1], " "))
+            if tag == advert:
+                nested += -1 if match[2] else 1
+                advert = advert if nested else ""
+            elif tag in INLINE and not match[2] and not advert and match[4] and _names(match[4]) & _ADVERTS:
+                advert, nested = tag, 1
+            elif tag not in INLINE and tag not in VOID:
+                advert = ""  # one that was never closed ends with its block
             if tag in INLINE or tag in VOID or tag in ("html", "body"):
                 self.marks[stack[-1]] += 1
                 continue
@@ -85,7 +102,7 @@ class Page:
                 stack.pop()
                 names.pop()
             self.texts.append((stack[-1], " "))
-            words = set(_WORD.findall(" ".join(_ATTRIBUTE.findall(match[4])).lower())) if match[4] else ()
+            words = _names(match[4]) if match[4] else ()
             self.hints.append(sum(1 << i for i, h in enumerate(_HINTS) if not h.isdisjoint(words)) if words else 0)
             self.parents.append(stack[-1])
             self.tags.append(tag)
@@ -94,7 +111,8 @@ class Page:
             self.marks.append(0)
             stack.append(len(self.tags) - 1)
             names.append(tag)
-        self._text(stack[-1], source[at:], linked)
+        if not advert:
+            self._text(stack[-1], source[at:], linked)
 
     def _text(self, node: int, text: str, linked: int) -> None:
         if self.tags[node] in HIDDEN or not text:
@@ -220,10 +238,11 @@ def _main_texts(sources: list[str], trees: Trees) -> list[str]:
 
 
 def _dressed(source: str, other: str, number: int) -> list[tuple[str, int, int]]:
-    """A page with a known article as it is and in other page designs; each with the article's span."""
+    """A page with a known article as it is and in other page designs; each with the article's span.
+
+    From a page without one, an article is made up of its words.
+    """
     found = re.search(r"<article\b[^>]*>(.*?)</article>", source, re.DOTALL | re.IGNORECASE)
-    if not found:
-        return []
     words = re.sub(r"<[^>]*>", " ", other).split()[:400] or ["more"]
     rng = np.random.default_rng(number)
 
@@ -240,10 +259,11 @@ def _dressed(source: str, other: str, number: int) -> list[tuple[str, int, int]]
              box("section", "comments", comments), box("div", "comments", comments),
              box("form", "", f"<p>{some(2, 9)}</p><input name=q>"), box("footer", "", some(3, 25)),
              box("div", "footer", f"<p>{some(3, 25)}</p>"), box("div", "newsletter", f"<p>{some(5, 30)}</p>")]
-    pages = [(source, found.start(), found.end())]
+    article = found[1] if found else f"<h1>{some(2, 9)}</h1>" + "".join(f"<p>{some(20, 90)}</p>" for _ in range(4))
+    pages = [(source, found.start(), found.end())] if found else []
     for tag, name in (("div", "content"), ("main", ""), ("article", "post"), ("div", "entry-content")):
         pick = lambda parts: "".join(parts[i] for i in rng.permutation(len(parts))[:3])
-        body = found[1] + (box("div", "ad", some(3, 25)) if rng.random() < 0.3 else "")
+        body = article + (box("div", "ad", some(3, 25)) if rng.random() < 0.3 else "")
         inner = box(tag, name, body)
         head, tail = "<html><body>" + pick(before), pick(after) + "</body></html>"
         pages.append((head + inner + tail, len(head), len(head) + len(inner)))
@@ -266,13 +286,16 @@ def _training_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def train_extractor(pages: DataFrame, rows: int = SAMPLE_PAGES) -> Trees | None:
-    """Fit the trees on up to ``rows`` pages whose article is marked up as such.
+    """Fit the trees on up to ``rows`` pages, those first whose article is marked up as such.
 
-    Each is also laid out in other designs, with menus, notices, comments and forms around it, so
-    that the trees do not hang on one tag. Returns None if no page of the sample has an article.
+    Each article is also laid out in other designs, with menus, notices, comments and forms around it,
+    so that the trees do not hang on one tag. Returns None if there are no pages.
     """
-    sample = (pages.where(F.lower("html").contains("<article")).select("page_id", "html")
-              .orderBy(F.xxhash64("page_id"), "page_id").limit(rows))
+    marked = F.coalesce(F.lower("html").contains("<article"), F.lit(False))
+    # Sorted without the pages' sources; then few ids are left.
+    chosen = (pages.select("page_id", marked.alias("marked")).orderBy(F.desc("marked"), F.xxhash64("page_id"), "page_id")
+              .limit(rows).select("page_id").distinct())
+    sample = pages.select("page_id", "html").join(F.broadcast(chosen), "page_id")
     data = materialize(sample.mapInArrow(_training_rows, "values array<double>, label double")
                        .select(array_to_vector("values").alias("features"), "label"))
     if data.select("label").distinct().count() < 2:

@@ -6,9 +6,9 @@ somewhere else too. The work runs in shards of documents of about ``SHARD_BYTES`
 1. Each shard hashes its windows and sends every distinct one once, dealt by hash. The receiving
    tasks confirm which windows recur and answer with one bit for each. A passage that a third of
    the corpus shares is thus one entry per shard, never one row per document.
-2. Each shard compiles an Aho-Corasick automaton from short phrases of its confirmed windows and
-   streams all its documents through it to locate every occurrence, then checks the windows around
-   each by their hash and cuts the words they cover.
+2. Each shard compiles an Aho-Corasick automaton from its confirmed passages and streams all its
+   documents through it. The words that the matches cover are cut. A run of confirmed windows is
+   covered by a few of them, side by side, so the automaton stays small beside the text.
 """
 
 from __future__ import annotations
@@ -23,18 +23,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quarry.llm.words import (BETWEEN_SPACES, Words, hash_words, row_blocks, spans, text_buffer,
-                              window_minima)
+from quarry.llm.words import BETWEEN_SPACES, Words, hash_words, row_blocks, spans, text_buffer
 
 #: Text held by one shard; bounds the memory of a task.
 SHARD_BYTES = 6 << 20
-#: Words of a phrase in the automaton; a recurring window is found by one phrase inside it.
-PHRASE = 8
 #: Windows that one confirming task sorts at a time.
 BUCKET_WINDOWS = 1 << 19
 
-_SYMBOLS = 4
-
 
 def _shard_words(texts: pa.Array) -> Words:
     data, offsets = text_buffer(texts)
@@ -93,46 +88,34 @@ def _confirm(table: pa.Table) -> pa.Table:
 
 
 def _symbols(hashes: np.ndarray) -> str:
-    """Each word as four letters of small alphabets; the first letter's alphabet marks its start."""
-    shifts = np.arange(0, 6 * _SYMBOLS, 6, dtype=np.uint64)
-    letters = ((hashes[:, None] >> shifts) & np.uint64(63)).astype(np.uint8)
-    letters[:, 0] += 64
-    return letters.tobytes().decode("ascii")
-
-
-def _covered_words(words: Words, confirmed: np.ndarray, examples: np.ndarray, starts: np.ndarray,
-                   hashes: np.ndarray, window: int) -> np.ndarray:
-    """Which words lie in an occurrence of a confirmed window.
-
-    ``confirmed`` holds the sorted hashes of the recurring windows and ``examples`` the first word
-    of one occurrence of each, from which the automaton's phrases are taken.
-    """
-    n = len(words.hashes)
-    covered = np.zeros(n + 1, dtype=np.int32)
-    if not len(confirmed):
-        return covered[:n] > 0
-    size = min(PHRASE, window)
-    powers = np.lib.stride_tricks.sliding_window_view(words.hashes, size)
-    phrase_hash = powers[:, 0].copy()
-    for i in range(1, size):
-        phrase_hash = phrase_hash * np.uint64(0xD1342543DE82EF95) + powers[:, i]
-    anchor = window_minima(phrase_hash, window - size + 1)
-    text = _symbols(words.hashes)
-    automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
-    for at in np.unique(anchor[examples]):
-        automaton.add_word(text[_SYMBOLS * at:_SYMBOLS * (at + size)])
-    automaton.make_automaton()
-    found = np.fromiter((end for end, _ in automaton.iter(text)), dtype=np.int64)
-    first = (found + 1) // _SYMBOLS - size
-    near = np.zeros(n + 1, dtype=np.int32)
-    np.add.at(near, np.maximum(first + size - window, 0), 1)
-    np.add.at(near, np.minimum(first + 1, n), -1)
-    candidate = np.flatnonzero(np.cumsum(near)[starts] > 0)
-    place = np.minimum(np.searchsorted(confirmed, hashes[candidate]), len(confirmed) - 1)
-    hit = starts[candidate[confirmed[place] == hashes[candidate]]]
-    covered[hit] += 1
-    covered[hit + window] -= 1
-    return np.cumsum(covered[:n]) > 0
+    """One character for each word, from 20 bits of its hash; a passage has hundreds of bits."""
+    return (np.uint64(0x10000) + (hashes >> np.uint64(44))).astype("<u4").tobytes().decode("utf-32-le")
+
+
+def _passages(symbols: str, recurring: np.ndarray, window: int) -> set[str]:
+    """Pieces of ``window`` words that together cover all recurring windows (given by their first words)."""
+    opens = np.append(True, np.diff(recurring) > 1)
+    first = recurring[opens][np.cumsum(opens) - 1]
+    closes = np.append(opens[1:], True)
+    chosen = recurring[((recurring - first) % window == 0) | closes]
+    return {symbols[at:at + window] for at in chosen.tolist()}
+
+
+def _covered_words(words: Words, recurring: np.ndarray, window: int) -> np.ndarray:
+    """Which words lie in an occurrence of a recurring passage."""
+    change = np.zeros(len(words.hashes) + 1, dtype=np.int64)
+    if len(recurring):
+        symbols = _symbols(words.hashes)
+        automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
+        for passage in _passages(symbols, recurring, window):
+            automaton.add_word(passage)
+        automaton.make_automaton()
+        # Texts are streamed one by one, so no match reaches over the end of one.
+        ends = np.fromiter((at + end + 1 for at, stop in zip(words.bounds.tolist(), words.bounds[1:].tolist())
+                            for end, _ in automaton.iter(symbols[at:stop])), dtype=np.int64)
+        np.add.at(change, ends - window, 1)
+        np.add.at(change, ends, -1)
+    return np.cumsum(change[:-1]) > 0
 
 
 def _cut_passages(window: int, bits: int, columns: list[str], respace: bool):
@@ -142,14 +125,13 @@ def _cut_passages(window: int, bits: int, columns: list[str], respace: bool):
         texts = []
         if words is not None:
             starts, hashes = spans(words, window)
-            distinct, example = np.unique(hashes, return_index=True)
+            distinct, number = np.unique(hashes, return_inverse=True)
             edges = _bucket_edges(distinct, bits)
             recurs = np.zeros(len(distinct), dtype=bool)
             for bucket, flags in zip(answers["bucket"].to_pylist(), answers["recurs"].to_pylist()):
                 a, b = edges[bucket], edges[bucket + 1]
                 recurs[a:b] = np.unpackbits(np.frombuffer(flags, np.uint8), count=b - a)
-            gone = _covered_words(words, distinct[recurs], starts[example[recurs]], starts, hashes,
-                                  window)
+            gone = _covered_words(words, starts[recurs[number]], window)
             before = np.concatenate(([0], np.cumsum(gone)))[words.bounds]
             removed = np.diff(before)
             for row, text in enumerate(documents["text"]):

@@ -109,8 +109,34 @@ def _choose(counts: Iterable[tuple[str, int, int]], share: float, tried: int) ->
     return weights
 
 
+def _phrases(lexicon: Lexicon):
+    """Each pair of neighbouring words around a lexicon entry, with the text's label."""
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        automaton = _automaton(lexicon)
+        for batch in batches:
+            rows = set()
+            for number, (text, label) in enumerate(zip(batch["text"].to_pylist(), batch["label"].to_pylist())):
+                text = fold(text or "")
+                for end, (length, _) in automaton.iter(text) if len(automaton) else ():
+                    before = text[:end - length].rsplit(None, 1)[-1:]
+                    word, *after = text[end - length:end + 200].split(None, 2)[:2]
+                    rows.update((number, " ".join(pair), label) for pair in ([*before, word], [word, *after]) if len(pair) == 2)
+            yield pa.record_batch({"phrase": pa.array([r[1] for r in rows], pa.string()),
+                                   "toxic": pa.array([r[2] for r in rows], pa.int32())})
+    return find
+
+
+def learn_exceptions(sample: DataFrame, lexicon: Lexicon, texts: int = 3) -> tuple[str, ...]:
+    """Two-word phrases around lexicon entries that at least ``texts`` clean texts hold and no toxic one."""
+    found = (sample.mapInArrow(_phrases(lexicon), "phrase string, toxic int").groupBy("phrase")
+             .agg(F.sum("toxic").alias("toxic"), F.count("*").alias("n")).where((F.col("toxic") == 0) & (F.col("n") >= texts)))
+    return tuple(sorted(r.phrase for r in found.select("phrase").collect()))  # from a bounded sample
+
+
 def learn_lexicon(sample: DataFrame, exceptions: Iterable[str] = ()) -> Lexicon:
-    """Learn a lexicon from labelled texts (``text``, ``label`` with 1 for toxic).
+    """Learn a lexicon and its exception phrases from labelled texts (``text``, ``label`` with 1 for toxic).
+
+    The given ``exceptions`` are added to those that the sample shows.
 
     A word counts once for each word it follows, so that copied texts add nothing. Stems that are
     toxic more often than chance allows become entries. The sample must be bounded; what reaches
@@ -133,6 +159,8 @@ def learn_lexicon(sample: DataFrame, exceptions: Iterable[str] = ()) -> Lexicon:
         .where("toxic >= 4 AND toxic >= 4 * clean"))
     share = totals[0] / (totals[0] + totals[1])
     lexicon = Lexicon(_choose([tuple(r) for r in stems.collect()], share, 4 * totals[2]), tuple(exceptions))
+    learnt = learn_exceptions(sample, lexicon._replace(exceptions=()))
+    lexicon = lexicon._replace(exceptions=(*lexicon.exceptions, *learnt))
     rows = np.array([tuple(r) for r in _densities(sample, lexicon, "label").collect()], dtype=float)
     slope, offset = _logistic(rows[:, 0], rows[:, 1])
     return lexicon._replace(slope=slope, offset=offset)

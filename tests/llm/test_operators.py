@@ -61,6 +61,12 @@ def test_long_texts_without_a_repeat_stay_whole(spark):
     assert sorted((r.doc_id, r.n_words, r.n_removed, r.text) for r in got) == [(i, 60, 0, t) for i, t in rows]
 
 
+def test_cut_words_are_those_that_the_automaton_finds(spark, texts, monkeypatch):
+    monkeypatch.setattr(repeated_passages, "_passages", lambda *_: {"never found"})
+    got = repeated_passages.remove_repeated_passages(table(spark, texts)).agg(F.sum("n_removed")).first()[0]
+    assert got == 0
+
+
 def test_benchmark_passages_match_brute_force(spark, texts):
     items = [(1, " ".join(texts[42][1].split()[25:45]).upper()), (2, "w1"), (3, None), (4, "w1"), (5, "??"),
              (6, "naïve ÜnïCode")]
@@ -224,6 +230,18 @@ def test_main_text(spark):
     assert got[100] == got[101] == got[103] == ""
 
 
+def test_main_text_without_marked_articles(spark):
+    rng = random.Random(8)
+    menu = "<ul>" + "".join(f"<li><a href='/{k}'>{prose(rng, 2)}</a></li>" for k in range(5)) + "</ul>"
+    bodies = {i: [prose(rng, 40), prose(rng, 60)] for i in range(30)}
+    # Stray quotes in tags and an inline advert are no text.
+    rows = [(i, "u", f"<body><nav>{menu}</nav><main><p data-t=it's>{a} <span class='ad'>BUY <span>IT</span> NOW</span></p><p>{b}</p></main>"
+                     f"<footer>{prose(rng, 5)}</footer></body>") for i, (a, b) in bodies.items()]
+    frame = spark.createDataFrame(rows, "page_id long, url string, html string")
+    got = {r.page_id: r.text for r in html_content.extract_main_text(frame, html_content.train_extractor(frame)).collect()}
+    assert got == {i: " ".join(b) for i, b in bodies.items()}
+
+
 def test_decoding_never_returns_into_a_cut_part():
     keep = html_content.decode([-1, 0, 1, 2, 3], [-5.0, 4.0, -3.0, 1.0, 1.0])
     assert keep == [False, True, True, True, True] or keep == [False, True, False, False, False]
@@ -242,6 +260,20 @@ def test_toxicity_learns_words_and_folds_disguises(spark):
     assert got == {1: True, 2: True, 3: False, 4: False, 5: False, 6: False}
 
 
+def test_exception_phrases_are_learnt_from_clean_texts(spark):
+    rng = random.Random(7)
+    # A made-up insult that is harmless as a part of a museum's name.
+    extra = lambda i: "snivelwit museum" if i % 50 == 0 else "snivelwit" if i % 4 == 1 else ""
+    rows = [(i, f"{prose(rng, 30)} {extra(i)} {prose(rng, 20)}") for i in range(400)]
+    sample = spark.createDataFrame([(i, t, int("snivelwit" in t and "museum" not in t)) for i, t in rows],
+                                   "doc_id long, text string, label int")
+    lexicon = toxicity.learn_lexicon(sample)
+    assert toxicity.fold("snivelwit museum").strip() in lexicon.exceptions
+    frame = spark.createDataFrame([(1, "the snivelwit museum"), (2, "you snivelwit")], "doc_id long, text string")
+    score = {r.doc_id: r.toxicity for r in toxicity.score_toxicity(frame, lexicon).collect()}
+    assert score[1] < 0.5 <= score[2]
+
+
 @pytest.mark.parametrize("label, cut", [("toxic", 0.5), ("quality", 0.3)])
 def test_held_out_accuracy(spark, sf001, label, cut):
     documents, labels = (spark.read.parquet(f"{sf001}/{t}.parquet") for t in ("documents", "labels"))
