@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 
 def wasserstein(current: DataFrame, baseline: DataFrame, value: str, keys: Sequence[str],
-                shared: Sequence[str] = ()) -> DataFrame:
+                shared: Sequence[str]) -> DataFrame:
     """First Wasserstein distance between each group of ``current`` (by ``keys``)
     and the ``baseline`` sample with the same ``shared`` keys.
 
@@ -23,7 +23,7 @@ def wasserstein(current: DataFrame, baseline: DataFrame, value: str, keys: Seque
     base = baseline.where(F.col(value).isNotNull()).groupBy(*shared, value).agg(
         F.count(F.lit(1)).alias("b"))
     groups = cur.select(*keys).distinct()
-    base_for_group = groups.join(base, shared, "inner") if shared else groups.crossJoin(base)
+    base_for_group = groups.join(base, shared, "inner")
     both = cur.join(base_for_group, [*keys, value], "full").na.fill(0, ["c", "b"])
     w_all = Window.partitionBy(*keys)
     w_run = Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)

@@ -9,6 +9,7 @@ bucket come from a window over that bucket alone.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.hashing import uniform
 from quarry.operators.windows import bucketed_prefix_sum
+from quarry.session import materialize
 
 #: Range buckets per group used for positions; each bucket is ranked in its own task.
 BUCKETS = 4096
@@ -145,14 +147,45 @@ def interleave_split(df: DataFrame, label: str, order: str, positive, n_train: i
     return pos.withColumn("split", F.when(F.col("position") < n_train, "train").otherwise("test"))
 
 
+def spread_points(points: DataFrame, x: str, y: str, min_distance: float, key: str) -> DataFrame:
+    """The rows whose point is more than ``min_distance`` from every kept point with a smaller ``key``.
+
+    This is what taking the points one by one in order of ``key`` (unique) would keep, found in
+    parallel rounds: a point with the smallest undecided key for ``min_distance`` around is kept, and it
+    rules out the points around it. Points in one grid cell are always too close, so each cell has
+    one candidate a round, and points meet only the candidates and kept points of nearby cells.
+    """
+    side = min_distance / math.sqrt(2) * (1 - 1e-9)
+    near = [(i, j) for i in range(-2, 3) for j in range(-2, 3)]
+    left = materialize(points.select(F.col(key).alias("id"), F.col(x).alias("x"), F.col(y).alias("y"))
+                       .withColumns({"cx": F.floor(F.col("x") / side), "cy": F.floor(F.col("y") / side)}))
+    kept = None
+
+    def around(some: DataFrame) -> DataFrame:
+        cells = F.explode(F.array(*[F.struct((F.col("cx") + i).alias("cx"), (F.col("cy") + j).alias("cy")) for i, j in near]))
+        return (some.select(F.col("id").alias("other"), F.col("x").alias("ox"), F.col("y").alias("oy"), cells.alias("cell"))
+                .select("other", "ox", "oy", "cell.cx", "cell.cy"))
+
+    close = F.hypot(F.col("x") - F.col("ox"), F.col("y") - F.col("oy")) <= min_distance
+    while left.limit(1).count():
+        best = left.groupBy("cx", "cy").agg(F.min(F.struct("id", "x", "y")).alias("p")).select("cx", "cy", "p.*")
+        waiting = (left.join(around(best), ["cx", "cy"]).where(close & (F.col("id") < F.col("other")))
+                   .select(F.col("other").alias("id")).distinct())
+        chosen = materialize(best.join(waiting, "id", "left_anti"))
+        kept = chosen.select("id") if kept is None else kept.union(chosen.select("id"))
+        ruled_out = left.join(around(chosen), ["cx", "cy"]).where(close).select("id").distinct()
+        left = materialize(left.join(ruled_out, "id", "left_anti"))
+    return points.limit(0) if kept is None else points.join(kept.withColumnRenamed("id", key), key, "left_semi")
+
+
 def thin_points(df: DataFrame, x: str, y: str, min_distance: float, key: str) -> DataFrame:
-    """Keep one point per grid cell of side ``min_distance`` on min-max scaled
-    coordinates (the point with the smallest key), so kept points are spread out."""
+    """Well-spread rows, ``min_distance`` apart on coordinates scaled to [0, 1] (see ``spread_points``)."""
     r = df.agg(F.struct(F.min(x).alias("x0"), F.max(x).alias("x1"), F.min(y).alias("y0"),
                         F.max(y).alias("y1")).alias("r")).scalar()
-    sx = (F.col(x) - r["x0"]) / F.greatest(r["x1"] - r["x0"], F.lit(1e-300))
-    sy = (F.col(y) - r["y0"]) / F.greatest(r["y1"] - r["y0"], F.lit(1e-300))
-    cells = df.withColumn("__cx", F.floor(sx / min_distance)).withColumn(
-        "__cy", F.floor(sy / min_distance))
-    best = cells.groupBy("__cx", "__cy").agg(F.min(key).alias(key))
-    return df.join(best.select(key), key, "left_semi")
+    scaled = df.withColumns({"__x": unit_scale(F.col(x), r["x0"], r["x1"]), "__y": unit_scale(F.col(y), r["y0"], r["y1"])})
+    return spread_points(scaled, "__x", "__y", min_distance, key).select(*df.columns)
+
+
+def unit_scale(value: Column, low: Column, high: Column) -> Column:
+    """``value`` with ``low`` at 0 and ``high`` at 1; 0 throughout if they are equal."""
+    return F.when(high > low, (value - low) / (high - low)).otherwise(0.0)

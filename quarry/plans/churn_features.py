@@ -7,6 +7,8 @@ importances, an exported decision tree and cluster-membership features build on
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.ml.classification import DecisionTreeClassifier, RandomForestClassifier
 from pyspark.ml.clustering import GaussianMixture, KMeans
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -16,7 +18,7 @@ from pyspark.sql import functions as F
 from quarry.operators import stats
 from quarry.operators.features import FittedPreprocessor, fit_preprocessor
 from quarry.plans.churn_sampling import SEED, churn_labelled, train_split
-from quarry.session import materialize
+from quarry.session import materialize, work_dir
 
 NUMERIC = ["age", "num_streams"]
 CATEGORICAL = ["country_name", "subscriber_type"]
@@ -141,3 +143,40 @@ def churn_cluster_features(spark: SparkSession, data_dir: str, k: int = 4) -> Da
     v = materialize(df.withColumn("vec", array_to_vector("features")))
     out = cluster_features(v.where(F.col("split") == "train"), v, k)
     return out.select("customer_id", "features", F.col("kmeans_cluster").cast("int"))
+
+
+def customer_segments(spark: SparkSession, data_dir: str, ks: Sequence[int] = range(3, 8)) -> DataFrame:
+    """How many customer segments there are, how clearly they separate, and whether they help to predict churn.
+
+    k-means and a Gaussian mixture each split the customers into k segments. A random forest then
+    learns churn with and without the segments. All segments and test predictions are written.
+    """
+    df, _ = feature_rows(spark, data_dir)
+    rows = materialize(df.select("customer_id", "churn", "split", array_to_vector("features").alias("vec")))
+    is_train = F.col("split") == "train"
+    train = rows.where(is_train)
+    whiten, folder, out = stats.whitening(train, "vec"), work_dir(spark, "customer_segments"), []
+
+    def assess(method: str, k: int, extended: DataFrame, silhouette: float | None) -> None:
+        data = extended.select("customer_id", "split", F.col("churn").cast("double").alias("label"),
+                               array_to_vector("extended").alias("features"))
+        model = RandomForestClassifier(numTrees=20, seed=SEED).fit(data.where(is_train))
+        (model.transform(data.where(~is_train))
+         .select("customer_id", F.col("label").cast("int").alias("churn"), F.col("prediction").cast("int").alias("predicted"))
+         .write.parquet(f"{folder}/predictions/method={method}/k={k}"))
+        hits, said, true = (spark.read.parquet(f"{folder}/predictions/method={method}/k={k}")
+                            .agg(F.sum(F.col("churn") * F.col("predicted")), F.sum("predicted"), F.sum("churn")).first())
+        out.append((method, k, silhouette, 2.0 * hits / (said + true) if said or true else 0.0))
+
+    plain = vector_to_array("vec")
+    assess("none", 0, rows.withColumn("extended", plain), None)
+    for k in ks:
+        indicators = F.array(*[(F.col("cluster") == i).cast("double") for i in range(k)])
+        for method, estimator, segment in (
+                ("kmeans", KMeans(k=k, seed=SEED, featuresCol="vec", predictionCol="cluster"), indicators),
+                ("mixture", GaussianMixture(k=k, seed=SEED, featuresCol="vec", predictionCol="cluster",
+                                            probabilityCol="share"), vector_to_array("share"))):
+            placed = materialize(estimator.fit(train).transform(rows).withColumn("extended", F.concat(plain, segment)))
+            placed.select("customer_id", "cluster").write.parquet(f"{folder}/segments/method={method}/k={k}")
+            assess(method, k, placed, stats.mahalanobis_silhouette(placed.where(is_train), whiten, "vec"))
+    return spark.createDataFrame(out, "method string, k int, silhouette double, f1 double")

@@ -1,5 +1,6 @@
 """File sources and small column operators on files the test writes."""
 
+import math
 import os
 
 from pyspark.sql import functions as F
@@ -61,5 +62,9 @@ def test_interleave_and_thinning(spark):
     assert sum(r["split"] == "train" for r in out.values()) == 10
     pts = spark.createDataFrame([(i, float(i % 10), float(i // 10)) for i in range(100)],
                                 "id long, x double, y double")
-    kept = thin_points(pts, "x", "y", 0.5, "id").count()
-    assert kept == 9
+    kept = []
+    for i in range(100):
+        if all(math.hypot((i % 10 - j % 10) / 9, (i // 10 - j // 10) / 9) > 0.5 for j in kept):
+            kept.append(i)
+    got = thin_points(pts, "x", "y", 0.5, "id")
+    assert got.columns == ["id", "x", "y"] and sorted(r.id for r in got.collect()) == kept
