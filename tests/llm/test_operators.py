@@ -6,6 +6,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -61,10 +62,13 @@ def test_long_texts_without_a_repeat_stay_whole(spark):
     assert sorted((r.doc_id, r.n_words, r.n_removed, r.text) for r in got) == [(i, 60, 0, t) for i, t in rows]
 
 
-def test_cut_words_are_those_that_the_automaton_finds(spark, texts, monkeypatch):
-    monkeypatch.setattr(repeated_passages, "_passages", lambda *_: {"never found"})
-    got = repeated_passages.remove_repeated_passages(table(spark, texts)).agg(F.sum("n_removed")).first()[0]
-    assert got == 0
+def test_automata_find_every_occurrence_of_a_passage():
+    passage = " ".join(WORDS[:40])
+    rows = pa.array([f"x {passage} y {passage}", None, passage, " ".join(WORDS[:34])])
+    words = repeated_passages._shard_words(rows)
+    # Only the first occurrence is known to recur; the matches give the others.
+    gone = repeated_passages._covered_words(words, np.arange(1, 7), 35)
+    assert gone.tolist() == [False] + [True] * 40 + [False] + [True] * 40 + [True] * 40 + [False] * 34
 
 
 def test_benchmark_passages_match_brute_force(spark, texts):
