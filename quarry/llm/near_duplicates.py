@@ -13,9 +13,14 @@ weighted Jaccard similarity reaches the threshold.
    document.
 4. Buckets that still hold several groups are chained into neighbourhoods, and within one all texts
    are compared with each other, so no candidate is left out. A task takes two blocks of texts and
-   finds all their similarities at once by a matrix product. The texts of a large neighbourhood are
-   dealt by total weight, as those of similar documents are close.
-5. Links are closed into groups.
+   finds all their similarities at once by a matrix product.
+5. A neighbourhood of more than a block, such as all texts with one licence, is thinned first. Its
+   shingles are split into common and rare ones. Similar texts share a rare shingle, by which they
+   are found, or both consist almost wholly of common ones. Of the latter, those with the same
+   common shingles are led by the text with the least besides: whatever is similar to one of them is
+   similar to the leader too, so each text is compared with leaders only. The texts are dealt by
+   total weight, as those of similar documents are close.
+6. Links are closed into groups.
 """
 
 from __future__ import annotations
@@ -40,6 +45,8 @@ IDF_SLOTS = 1 << 18
 BANDS, ROWS = 48, 8
 #: Texts, and bytes of text, in a block; a task compares two blocks.
 BLOCK_TEXTS, BLOCK_BYTES = 1024, 4 << 20
+#: Shingles in more texts of large neighbourhoods than this are common.
+COMMON = 32
 
 _IDF_BLOCK = 1 << 12
 #: Shingles in more texts of a task than this are multiplied as a matrix, others paired one by one.
@@ -74,6 +81,20 @@ def _bag(words: Words, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return text[first], hashes[first], np.diff(np.append(first, len(text)))
 
 
+def _bags(texts: pa.Array, size: int) -> Iterator[tuple[int, int, np.ndarray, np.ndarray, np.ndarray]]:
+    """First and last row of each block of texts, and its bag, with texts numbered from 0."""
+    data, offsets = text_buffer(texts)
+    for start, stop in row_blocks(offsets):
+        cut = offsets[start:stop + 1]
+        yield start, stop, *_bag(hash_words(data[cut[0]:cut[-1]], cut - cut[0]), size)
+
+
+def _elements(shingle: np.ndarray, count: np.ndarray) -> np.ndarray:
+    """A hash for the k-th occurrence of each shingle in a text, so that a text holds none twice."""
+    nth = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+    return mix(np.repeat(shingle, count) + mix(nth))
+
+
 def _count_slots(size: int):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total, texts = np.zeros(IDF_SLOTS, dtype=np.int64), 0
@@ -204,10 +225,7 @@ def _shared_weight(text: np.ndarray, shingle: np.ndarray, count: np.ndarray, wei
 
     Only entries whose row is the earlier text are whole.
     """
-    # The k-th occurrence of a shingle is an element of its own, so common counts need no minimum.
-    nth = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
-    text, weight = np.repeat(text, count), np.repeat(weight, count)
-    element = mix(np.repeat(shingle, count) + mix(nth))
+    text, weight, element = np.repeat(text, count), np.repeat(weight, count), _elements(shingle, count)
     order = np.lexsort((text, element))
     text, weight, element = text[order], weight[order], element[order]
     first = np.flatnonzero(np.concatenate(([True], element[1:] != element[:-1])))
@@ -252,12 +270,7 @@ def _link_blocks(size: int, idf, threshold: float):
         left, right = n, 0
         if table["low"][0] != table["high"][0]:
             left = right = int((block == table["low"][0].as_py()).sum())
-        data, offsets = text_buffer(table["text"])
-        bags = []
-        for start, stop in row_blocks(offsets):
-            cut = offsets[start:stop + 1]
-            text, shingle, count = _bag(hash_words(data[cut[0]:cut[-1]], cut - cut[0]), size)
-            bags.append((text + start, shingle, count))
+        bags = [(text + start, *bag) for start, _, text, *bag in _bags(table["text"], size)]
         text, shingle, count = map(np.concatenate, zip(*bags))
         weight = idf.value[_slots(shingle)].astype(np.float64)
         total = np.bincount(text, count * weight, n)
@@ -299,15 +312,93 @@ def _similar_pairs(pairs: DataFrame, documents: DataFrame, size: int, idf, thres
         .mapInArrow(_verify(size, idf, threshold), "a long, b long, similarity double"))
 
 
-def _blocks() -> Column:
-    """Blocks that the texts of a group need."""
-    return F.ceil(F.greatest(F.count("*") / BLOCK_TEXTS, F.sum("n_bytes") / BLOCK_BYTES))
+def _count_elements(size: int):
+    def count_elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, _, _, shingle, count in _bags(batch["text"], size):
+                element, texts = np.unique(_elements(shingle, count), return_counts=True)
+                yield pa.record_batch({"element": pa.array(element.view(np.int64)), "texts": pa.array(texts)})
+    return count_elements
+
+
+def _split_elements(size: int, idf, common, threshold: float):
+    """List each text's first rare elements and, if the rare ones weigh little, sign the common ones."""
+    slack = 1 - threshold + 1e-6
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start, stop, text, shingle, count in _bags(batch["text"], size):
+                n = stop - start
+                weight = np.repeat(idf.value[_slots(shingle)].astype(np.float64), count)
+                text, element = np.repeat(text, count), _elements(shingle, count)
+                often = passes(common.value, element)
+                total = np.bincount(text, weight, n)
+                signature = np.zeros(n, dtype=np.uint64)
+                np.add.at(signature, text[often], mix(element[often]))
+                # Texts can only be similar if they share an element before the last 80 % of weight.
+                order = np.lexsort((element, text))
+                order = order[~often[order]]
+                text, weight, element = text[order], weight[order], element[order]
+                rare = np.bincount(text, weight, n)
+                before = np.cumsum(weight) - weight - (np.cumsum(rare) - rare)[text]
+                listed = before <= slack * total[text]
+                ends = np.cumsum(np.bincount(text[listed], minlength=n))
+                yield pa.record_batch({
+                    "id": batch["id"][start:stop],
+                    "rare": pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()),
+                                                     pa.array(element[listed].view(np.int64))),
+                    "rare_weight": pa.array(rare),
+                    "signature": pa.array(signature.view(np.int64), mask=rare > slack * total)})
+    return split
+
+
+def _thin(crowded: DataFrame, documents: DataFrame, size: int, idf, threshold: float) -> tuple[DataFrame, DataFrame]:
+    """Links between texts of large neighbourhoods that share rare shingles, and the texts still to be
+    compared with the leaders among them (``id``, ``leads``).
+
+    ``crowded`` has the columns of ``_neighbourhood_links``.
+    """
+    spark = crowded.sparkSession
+    texts = materialize(_texts_of(crowded.select(F.col("id").alias("doc_id")), documents)
+                        .join(crowded.select(F.col("id").alias("doc_id")), "doc_id"))
+    counts = (texts.select("text").mapInArrow(_count_elements(size), "element long, texts long")
+              .groupBy("element").agg(F.sum("texts").alias("texts")))
+    # Any split into common and rare is right, so keys that pass the filter by chance do no harm.
+    common = spark.sparkContext.broadcast(key_filter(counts.where(F.col("texts") > COMMON), "element"))
+    parts = materialize(
+        texts.withColumnRenamed("doc_id", "id")
+        .mapInArrow(_split_elements(size, idf, common, threshold),
+                    "id long, rare array<long>, rare_weight double, signature long")
+        .join(crowded.select("id", "component", "group_id"), "id"))
+
+    # At most COMMON texts share a rare element. Pairs within a group need no further link.
+    sharing = (parts.select(F.struct("group_id", "id").alias("text"), F.explode("rare").alias("element"))
+               .groupBy("element").agg(F.collect_list("text").alias("texts"))
+               .where(F.array_min("texts.group_id") < F.array_max("texts.group_id")))
+    pairs = (sharing.select("texts", F.explode("texts").alias("a")).select("a", F.explode("texts").alias("b"))
+             .where("a.id < b.id AND a.group_id <> b.group_id").select("a.id", "b.id").toDF("a", "b").distinct())
+    bands = crowded.select("id", "bands")
+    pairs = (pairs.join(bands.toDF("a", "bands_a"), "a").join(bands.toDF("b", "bands_b"), "b")
+             .where(F.arrays_overlap("bands_a", "bands_b")).select("a", "b"))
+    links = _similar_pairs(pairs, texts, size, idf, threshold).select("a", "b")
+
+    alike = parts.where("signature IS NOT NULL")
+    leaders = (alike.groupBy("component", "signature").agg(F.min(F.struct("rare_weight", "id")).alias("least"))
+               .select("least.id", F.lit(True).alias("leads")))
+    return links, alike.select("id").join(leaders, "id", "left").fillna(False, "leads")
+
+
+def _blocks(of: str = "true") -> Column:
+    """Blocks needed by the texts of a group for which the condition holds."""
+    size = F.when(F.expr(of), F.col("n_bytes")).otherwise(0)
+    return F.ceil(F.greatest(F.count_if(F.expr(of)) / BLOCK_TEXTS, F.sum(size) / BLOCK_BYTES))
 
 
 def _neighbourhood_links(near: DataFrame, documents: DataFrame, size: int, idf, threshold: float) -> DataFrame:
     """Links (``a``, ``b``) that connect all similar documents within each neighbourhood.
 
-    ``near`` has ``id``, its neighbourhood ``component``, its total ``weight`` and ``n_bytes``.
+    ``near`` has ``id``, its neighbourhood ``component``, its group so far (``group_id``), its
+    ``bands``, its total ``weight`` and ``n_bytes``.
     """
     near = materialize(near)
     # Small neighbourhoods share tasks. In a large one a text meets those of its own class of
@@ -315,23 +406,33 @@ def _neighbourhood_links(near: DataFrame, documents: DataFrame, size: int, idf,
     bundles = 4 * int(near.agg(_blocks()).first()[0] or 1)
     large = (near.groupBy("component").agg(_blocks().alias("blocks")).where("blocks > 1")
              .select("component", F.lit(True).alias("large")))
+    near = near.join(F.broadcast(large), "component", "left").withColumn("leads", F.lit(True))
+    links = None
+    if not large.isEmpty():
+        links, rest = _thin(near.where("large"), documents, size, idf, threshold)
+        near = near.where("large IS NULL").unionByName(near.where("large").drop("leads").join(rest, "id"))
+        near = materialize(near.drop("bands"))
     level = F.floor(F.log("weight") / (math.log(1 / threshold) + 1e-6))
     party = lambda owner, level: F.struct(owner.alias("owner"), level.cast("long").alias("level"))
-    parties = (near.join(F.broadcast(large), "component", "left")
-               .select("id", "n_bytes", F.explode(
-                   F.when(F.col("large"), F.array(*(party(F.col("component"), x) for x in (level, level - 1))))
-                   .otherwise(F.array(party(F.pmod(F.xxhash64("component"), F.lit(bundles)), F.lit(-2))))).alias("party")))
-    split = parties.groupBy("party").agg(_blocks().alias("blocks")).where("blocks > 1")
-    dealt = (parties.join(F.broadcast(split), "party", "left")
-             .withColumn("blocks", F.coalesce("blocks", F.lit(1)))
-             .withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
-             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    parties = (near.select("id", "n_bytes", "leads", F.explode(
+        F.when(F.col("large"), F.array(*(party(F.col("component"), x) for x in (level, level - 1))))
+        .otherwise(F.array(party(F.pmod(F.xxhash64("component"), F.lit(bundles)), F.lit(-2))))).alias("party")))
+    # Blocks of leaders come first and meet all blocks; the others meet those of leaders only.
+    split = (parties.groupBy("party").agg(_blocks("leads").alias("first"), _blocks("NOT leads").alias("more"))
+             .where("first <> 1 OR more > 0"))
+    place = F.xxhash64("id")
+    dealt = (parties.join(F.broadcast(split), "party", "left").fillna({"first": 1, "more": 0}).where("first > 0")
+             .withColumn("block", F.when(F.col("leads"), F.pmod(place, "first"))
+                         .otherwise(F.col("first") + F.pmod(place, "more")))
+             .withColumn("other", F.explode(F.sequence(
+                 F.lit(0).cast("long"), F.col("first") - 1 + F.when(F.col("leads"), F.col("more")).otherwise(0))))
              .select("id", "party.owner", "party.level", "block", F.least("block", "other").alias("low"),
                      F.greatest("block", "other").alias("high")))
     texts = _texts_of(near.select(F.col("id").alias("doc_id")), documents)
-    return materialize(dealt.join(texts.withColumnRenamed("doc_id", "id"), "id")
-                       .groupBy("owner", "level", "low", "high")
-                       .applyInArrow(_link_blocks(size, idf, threshold), "a long, b long"))
+    compared = materialize(dealt.join(texts.withColumnRenamed("doc_id", "id"), "id")
+                           .groupBy("owner", "level", "low", "high")
+                           .applyInArrow(_link_blocks(size, idf, threshold), "a long, b long"))
+    return compared if links is None else compared.union(links)
 
 
 def near_duplicate_groups(documents: DataFrame, threshold: float = 0.8, shingle: int = SHINGLE,
@@ -367,7 +468,9 @@ def near_duplicate_groups(documents: DataFrame, threshold: float = 0.8, shingle:
                                   F.max(F.coalesce("component", "first_id")).alias("high"))
              .where("low < high").select("band"))
     near = connected_components(members.join(mixed, "band").select("a", F.col("first_id").alias("b")))
-    near = near.join(copies.select(F.col("first_id").alias("id"), "weight", "n_bytes"), "id")
+    near = (near.join(copies.select(F.col("first_id").alias("id"), "bands", "weight", "n_bytes"), "id")
+            .join(groups.withColumnRenamed("component", "group_id"), "id", "left")
+            .withColumn("group_id", F.coalesce("group_id", "id")))
     more = _neighbourhood_links(near, documents, shingle, idf, threshold)
     groups = connected_components(links.select("a", "b").union(more))
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from quarry.llm import (chat_templates, decontamination, html_content, labelled, near_duplicates,
                         packing, quality, queries, repeated_passages, toxicity, url_rules, vector_search)
+from quarry.llm.words import hash_words, text_buffer
 
 WORDS = [f"w{i}" for i in range(400)]
 EXTRA = "doc_id long, text string, lang string, source string, shard int, size int, band string"
@@ -125,6 +126,38 @@ def test_near_duplicates_among_longer_texts_with_the_same_passage(spark, monkeyp
         assert {r.doc_id: r.group_id for r in got} == want
 
 
+def test_crowded_neighbourhoods_equal_a_comparison_of_all_pairs(spark, monkeypatch):
+    """Texts around one of three passages, with few or many words of their own, alone or in families."""
+    rng = random.Random(17)
+    passages = [prose(rng, 150) for _ in range(2)]
+    passages.append(" ".join(passages[0].split()[:120] + prose(rng, 30).split()))
+    rows = []
+    for family in range(110):
+        passage, own = rng.choice(passages), [f"f{family}x{k}" for k in range(rng.choice((0, 5, 12, 20, 30, 45, 90)))]
+        for member in range(rng.choice((1, 1, 2, 7))):
+            edited = [w if rng.random() < 0.97 else f"{w}m{member}" for w in own]
+            cut = rng.choice((0, 0, 10, 25))
+            rows.append((len(rows), " ".join(passage.split()[cut:] + edited)))
+    frame, want = table(spark, rows), {i: i for i, _ in rows}
+    idf = near_duplicates.shingle_idf(frame)
+    bags = []
+    for _, text in rows:
+        _, shingle, count = near_duplicates._bag(hash_words(*text_buffer(pa.array([text]))), 5)
+        bags.append(dict(zip(shingle.tolist(), count * idf[near_duplicates._slots(shingle)].astype(float))))
+    for i, a in enumerate(bags):
+        for j, b in enumerate(bags[:i]):
+            shared = sum(min(w, b[s]) for s, w in a.items() if s in b)
+            if shared >= 0.8 * (sum(a.values()) + sum(b.values()) - shared) and want[i] != want[j]:
+                low, high = sorted((want[i], want[j]))
+                want = {k: low if g == high else g for k, g in want.items()}
+    assert 20 < len(set(want.values())) < len(rows) - 20
+    monkeypatch.setattr(near_duplicates, "BLOCK_TEXTS", 40)
+    for common in (3, 12, 10**6):
+        monkeypatch.setattr(near_duplicates, "COMMON", common)
+        got = near_duplicates.near_duplicate_groups(frame, bands=48, rows=1).collect()
+        assert {r.doc_id: r.group_id for r in got} == want
+
+
 def test_packing_fills_sequences_without_conflicts(spark, texts):
     rows = table(spark, texts)
     layout = packing.pack_documents(rows, capacity=700).collect()
