@@ -45,6 +45,8 @@ IDF_SLOTS = 1 << 18
 BANDS, ROWS = 48, 8
 #: Texts, and bytes of text, in a block; a task compares two blocks.
 BLOCK_TEXTS, BLOCK_BYTES = 1024, 4 << 20
+#: A text that makes up more than this part (one in so many) of all documents is often copied.
+OFTEN_COPIED = 1000
 #: Shingles in more texts of large neighbourhoods than this are common.
 COMMON = 32
 
@@ -455,7 +457,7 @@ def near_duplicate_groups(documents: DataFrame, threshold: float = 0.8, shingle:
                                                 "bands array<long>"))
     copies = (sketches.where("same_words IS NOT NULL").groupBy("same_words")
               .agg(F.min("doc_id").alias("first_id"), F.first("bands").alias("bands"),
-                   F.first("weight").alias("weight"), F.max("n_bytes").alias("n_bytes")))
+                   F.first("weight").alias("weight"), F.max("n_bytes").alias("n_bytes"), F.count("*").alias("copies")))
     members = copies.select("first_id", F.explode("bands").alias("band"))
     leaders = members.groupBy("band").agg(F.min("first_id").alias("a"), F.count("*").alias("n")).where("n > 1")
     members = materialize(members.join(leaders.select("band", "a"), "band"))
@@ -474,8 +476,13 @@ def near_duplicate_groups(documents: DataFrame, threshold: float = 0.8, shingle:
     more = _neighbourhood_links(near, documents, shingle, idf, threshold)
     groups = connected_components(links.select("a", "b").union(more))
 
-    return (sketches.select("doc_id", "same_words")
-            .join(copies.select("same_words", "first_id"), "same_words", "left")
-            .withColumn("first_id", F.coalesce("first_id", "doc_id"))
-            .join(groups.withColumnRenamed("id", "first_id"), "first_id", "left")
-            .select("doc_id", F.coalesce("component", "first_id").alias("group_id")))
+    found = (copies.select("same_words", "first_id", "copies")
+             .join(groups.withColumnRenamed("id", "first_id"), "first_id", "left")
+             .select("same_words", "copies", F.coalesce("component", "first_id").alias("group_id")))
+    # Fewer than OFTEN_COPIED texts can have so many copies; theirs are not gathered in one task.
+    often = F.broadcast(found.where(F.col("copies") * OFTEN_COPIED > sketches.count()).drop("copies"))
+    rows = sketches.select("doc_id", "same_words")
+    others = rows.join(often, "same_words", "left_anti").where("same_words IS NOT NULL")
+    return (rows.where("same_words IS NULL").select("doc_id", F.col("doc_id").alias("group_id"))
+            .union(rows.join(often, "same_words").select("doc_id", "group_id"))
+            .union(others.join(found, "same_words").select("doc_id", "group_id")))
