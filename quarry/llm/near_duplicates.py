@@ -455,9 +455,10 @@ def near_duplicate_groups(documents: DataFrame, threshold: float = 0.8, shingle:
     sketches = materialize(documents.mapInArrow(_sketch(shingle, idf, bands, rows),
                                                 "doc_id long, same_words long, weight double, n_bytes long, "
                                                 "bands array<long>"))
-    copies = (sketches.where("same_words IS NOT NULL").groupBy("same_words")
-              .agg(F.min("doc_id").alias("first_id"), F.first("bands").alias("bands"),
-                   F.first("weight").alias("weight"), F.max("n_bytes").alias("n_bytes"), F.count("*").alias("copies")))
+    copies = materialize(
+        sketches.where("same_words IS NOT NULL").groupBy("same_words")
+        .agg(F.min("doc_id").alias("first_id"), F.first("bands").alias("bands"), F.first("weight").alias("weight"),
+             F.max("n_bytes").alias("n_bytes"), F.count("*").alias("copies")))
     members = copies.select("first_id", F.explode("bands").alias("band"))
     leaders = members.groupBy("band").agg(F.min("first_id").alias("a"), F.count("*").alias("n")).where("n > 1")
     members = materialize(members.join(leaders.select("band", "a"), "band"))
