@@ -13,7 +13,7 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import ClusteringEvaluator
 from pyspark.ml.feature import StringIndexer
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -208,6 +208,10 @@ def listing_venue_radius(spark: SparkSession, data_dir: str, metres: float = 500
                            limit).select("room_id", "venue_id", "distance_m", "rank", "category")
 
 
+def price_tier(mean_log_price: Column) -> Column:
+    return F.when(mean_log_price >= 5, "high").when(mean_log_price >= 4.5, "medium").otherwise("low")
+
+
 def listing_cluster_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size, mean price and satisfaction, main room type and price tier per cluster."""
     cur = listings_current_from(spark, data_dir)
@@ -221,11 +225,9 @@ def listing_cluster_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     rt = j.groupBy("cluster", "room_type").agg(F.count(F.lit(1)).alias("c"))
     top = top_n_per_group(rt, ["cluster"], [F.col("c").desc(), F.col("room_type").asc()], 1) \
         .select("cluster", F.col("room_type").alias("top_room_type"))
-    tier = (F.when(F.col("mean_log_price") >= 5, "high")
-            .when(F.col("mean_log_price") >= 4.5, "medium").otherwise("low"))
     return g.join(top, "cluster").select("cluster", "listings", "mean_price",
                                          "mean_satisfaction", "mean_log_price",
-                                         "top_room_type", tier.alias("tier"))
+                                         "top_room_type", price_tier(F.col("mean_log_price")).alias("tier"))
 
 
 def listing_price_log_histogram(spark: SparkSession, data_dir: str, bins: int = 10
