@@ -14,14 +14,17 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.words import hash_words, mix, row_blocks, text_buffer
+from quarry.session import materialize
 
 SLOTS = 1 << 18
 #: Feature values are shares of a text's features times this.
 SCALE = 20.0
+#: UTF-8 bytes of text that the model is trained on at most, plus one text.
+TRAINING_BYTES = 64 << 20
 
 _TOKENS = np.full(256, 2, dtype=np.uint8)
 _TOKENS[list(b" \t\n\x0b\x0c\r")] = 0
@@ -81,19 +84,29 @@ def _ftrl(texts: pa.Array, labels: np.ndarray, passes: int, alpha: float, beta:
     return w[:SLOTS].astype(np.float32), float(w[SLOTS])
 
 
+def _within(sample: DataFrame, max_bytes: int) -> DataFrame:
+    """Whole texts of the sample, in order of their ids' hashes, until ``max_bytes`` are reached."""
+    sample = materialize(sample.select("doc_id", "text", "label"))
+    sizes = sample.groupBy("doc_id").agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0)).alias("n_bytes"))
+    before = F.sum("n_bytes").over(Window.partitionBy(F.lit(0)).orderBy(F.xxhash64("doc_id"), "doc_id")) - F.col("n_bytes")
+    chosen = sizes.withColumn("before", before).where(F.col("before") < max_bytes).select("doc_id")
+    return sample.join(F.broadcast(chosen), "doc_id")  # ids of a bounded sample
+
+
 def train_quality(sample: DataFrame, passes: int = 4, alpha: float = 0.3, beta: float = 0.1,
-                  l1: float = 0.01, l2: float = 0.01) -> QualityModel:
+                  l1: float = 0.01, l2: float = 0.01, max_bytes: int = TRAINING_BYTES) -> QualityModel:
     """Fit the model on a bounded sample of labelled texts (``doc_id``, ``text``, ``label``).
 
-    Updates are sequential, so one executor task trains on the whole sample; the caller bounds its
-    rows. An empty sample gives a model that scores every text 0.5.
+    Updates are sequential, so one executor task trains on the whole sample. The caller bounds its
+    rows; of very long texts, only as many are used as fit in ``max_bytes``, each of them whole. An
+    empty sample gives a model that scores every text 0.5.
     """
     def train(table: pa.Table) -> pa.Table:
         table = table.sort_by("doc_id")
         weights, offset = _ftrl(table["text"], table["label"].to_numpy(), passes, alpha, beta, l1, l2)
         return pa.table({"weights": pa.array([weights.tobytes()], pa.binary()), "offset": [offset]})
 
-    rows = (sample.select("doc_id", "text", "label", F.lit(0).alias("all")).groupBy("all")
+    rows = (_within(sample, max_bytes).withColumn("all", F.lit(0)).groupBy("all")
             .applyInArrow(train, "weights binary, offset double").collect())  # one row of fixed size
     if not rows:
         return QualityModel(np.zeros(SLOTS, np.float32), 0.0)

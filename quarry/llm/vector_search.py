@@ -87,16 +87,27 @@ def _matrix(vectors: pa.ChunkedArray, width: int) -> np.ndarray:
     return flat.to_numpy(zero_copy_only=False).astype(np.float64).reshape(-1, width)
 
 
+def _one_per_id(table: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Ids, ascending, and their vectors. Of the vectors given for one id the smallest is taken,
+    compared component by component."""
+    table = table.sort_by("vec_id")
+    ids, vectors = table["vec_id"].to_numpy(), _matrix(table["embedding"], width)
+    if (ids[1:] == ids[:-1]).any():
+        order = np.lexsort((*vectors.T[::-1], ids))
+        ids, first = np.unique(ids[order], return_index=True)
+        vectors = vectors[order[first]]
+    return ids, vectors
+
+
 def _search(k: int, trees: int, leaf: int, share: float):
     def search(points: pa.Table, queries: pa.Table) -> pa.Table:
         asked, found, scores = [], [], []
         if len(points) and len(queries):
             width = points["width"][0].as_py()
-            points = points.sort_by("vec_id")
-            ids, vectors = points["vec_id"].to_numpy(), _matrix(points["embedding"], width)
+            ids, vectors = _one_per_id(points, width)
             forest = Forest(vectors, trees, leaf)
             wanted = max(50 * k, math.ceil(share * len(ids)))
-            for query_id, query in zip(queries["vec_id"].to_numpy(), _matrix(queries["embedding"], width)):
+            for query_id, query in zip(*_one_per_id(queries, width)):
                 rows = forest.candidates(query, wanted, len(ids))
                 near, distance = _nearest(ids, vectors, query_id, query, rows, k)
                 asked.append(np.full(len(near), query_id))
@@ -112,8 +123,8 @@ def nearest_vectors(embeddings: DataFrame, is_query: Column, k: int = 10, trees:
                     leaf: int = 64, share: float = 0.7) -> DataFrame:
     """The ``k`` nearest other vectors of each query row by Euclidean distance.
 
-    ``embeddings`` has ``vec_id`` (a unique long) and ``embedding``; ``is_query`` picks the rows
-    that search all others. ``share`` is the part of a block that is reranked at least: vectors
+    ``embeddings`` has ``vec_id`` (a long) and ``embedding``; ``is_query`` picks the rows that search all
+    others. An id that is repeated counts once, so a row delivered twice changes nothing. ``share`` is the part of a block that is reranked at least: vectors
     without clusters need most of it for nine tenths of the true neighbours, clustered ones far less.
 
     Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``, ties going to the smaller id.

@@ -216,6 +216,17 @@ def test_vector_search_recall_ties_and_odd_vectors(spark):
     assert [j for j, _ in got[0]] == list(range(2000, 2010))
 
 
+def test_repeated_vectors_count_once(spark):
+    rng = np.random.default_rng(4)
+    rows = [(i, v.tolist()) for i, v in enumerate(rng.normal(size=(300, 8)))]
+    search = lambda rows: sorted(vector_search.nearest_vectors(
+        spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") % 100 == 0, share=1.0).collect())
+    once = search(rows)
+    assert len(once) == 30 and search(rows + rows + rows[:50]) == once
+    low, high = [-9.0] * 8, [9.0] * 8
+    assert search([(7, high), *rows[8:], (7, low)]) == search([(7, low), *rows[8:]])  # two vectors for one id
+
+
 def test_chat_template_round_trip():
     rng = random.Random(2)
     # Made-up turns that try to forge control strings.
@@ -325,6 +336,24 @@ def test_held_out_accuracy(spark, sf001, label, cut):
     assert len(right) > 50 and np.mean(right) >= 0.93
 
 
+def test_quality_training_is_bounded_in_bytes(spark):
+    rng = random.Random(8)
+    rows = [(i, prose(rng, 200) if i % 2 else "spam! " * 200, i % 2) for i in range(40)] + [(90, None, 0), (91, "", 1)]
+    sample = spark.createDataFrame(rows, "doc_id long, text string, label int")
+    order = [r.doc_id for r in sample.orderBy(F.xxhash64("doc_id"), "doc_id").select("doc_id").collect()]
+    size = {i: len((t or "").encode()) for i, t, _ in rows}
+    limit, chosen, used = 9_000, [], 0
+    for i in order:
+        if used < limit:
+            chosen.append(i)
+        used += size[i]
+    assert 2 < len(chosen) < len(rows)
+    bounded = quality.train_quality(sample, max_bytes=limit)
+    direct = quality.train_quality(sample.where(F.col("doc_id").isin(chosen)))
+    assert (bounded.weights == direct.weights).all() and bounded.offset == direct.offset
+    assert (bounded.weights != quality.train_quality(sample).weights).any()
+
+
 def test_empty_tables(spark):
     none = table(spark, []).limit(0)
     assert repeated_passages.remove_repeated_passages(none).count() == 0
