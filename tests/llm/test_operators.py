@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from quarry.llm import (chat_templates, decontamination, html_content, labelled, near_duplicates,
+from quarry.llm import (chat_templates, components, decontamination, html_content, labelled, near_duplicates,
                         packing, quality, queries, repeated_passages, toxicity, url_rules, vector_search)
 from quarry.llm.words import hash_words, text_buffer
 
@@ -96,6 +96,19 @@ def test_benchmark_passages_match_brute_force(spark, texts):
     assert {r.n_hit for r in decontamination.find_benchmark_passages(table(spark, texts), bench.limit(0)).collect()} == {0}
 
 
+def test_linked_texts_are_never_gathered_on_the_driver(spark, monkeypatch):
+    plans = []
+
+    def materialize(frame):
+        stored = frame.checkpoint(eager=True)
+        plans.append(frame._jdf.queryExecution().executedPlan().toString())
+        return stored
+    monkeypatch.setattr(components, "materialize", materialize)
+    links = spark.createDataFrame([(i, i + 1) for i in range(1, 20)], "a long, b long")
+    assert {r.component for r in components.connected_components(links).collect()} == {1}
+    assert any("SortMergeJoin" in p for p in plans) and not any("BroadcastHashJoin" in p for p in plans)
+
+
 def test_near_duplicates_are_grouped(spark):
     rng = random.Random(5)
     base = prose(rng, 300).split()
