@@ -19,3 +19,7 @@ def test_independent_calls_run_at_a_time_and_keep_their_order(spark):
         return name
 
     assert together(spark, [lambda: call("a"), lambda: call("b")]) == ["a", "b"]
+
+
+def test_feature_rows_do_not_read_the_play_events_again(spark, sf0001):
+    assert feature_rows(spark, sf0001)[0].inputFiles() == []
