@@ -20,10 +20,13 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+#: Rows that are multiplied at once; more would not fit the processor's cache.
+ROWS = 2048
+
 
 @dataclass
 class Spec:
@@ -35,48 +38,62 @@ def _sigmoid(z):
     return 1.0 / (1.0 + np.exp(-np.clip(z, -35, 35)))
 
 
-def _design(pdf: pd.DataFrame, x: str, views) -> list[np.ndarray]:
+def _matrix(column: pa.Array, rows: int) -> np.ndarray:
+    """A column of number arrays of one length as a matrix."""
+    return column.flatten().to_numpy(zero_copy_only=False).reshape(rows, -1)
+
+
+def _designs(batch: pa.RecordBatch, x: str, views) -> list[np.ndarray]:
     """Design matrices (intercept first): one, or one per view when ``x`` holds
     an array of feature arrays."""
-    ones = np.ones(len(pdf))
+    n, column = batch.num_rows, batch[x]
+    ones = np.ones((n, 1))
     if views is None:
-        return [np.column_stack([ones, np.stack(pdf[x].to_numpy())])]
-    nested = pdf[x].to_numpy()
-    n_views = len(nested[0])
-    return [np.column_stack([ones, np.stack([row[v] for row in nested])])
-            for v in range(n_views)]
+        return [np.hstack([ones, _matrix(column, n)])]
+    nested = _matrix(column.flatten(), n).reshape(n, len(column[0]), -1)
+    return [np.hstack([ones, nested[:, v]]) for v in range(nested.shape[1])]
+
+
+def _groups(m_count: int, views) -> dict[int, list[int]]:
+    """The models of each view."""
+    groups: dict[int, list[int]] = {}
+    for m in range(m_count):
+        groups.setdefault(views[m] if views is not None else 0, []).append(m)
+    return groups
 
 
 def _pass(df: DataFrame, beta: np.ndarray, x: str, y: str, w: str, views=None):
     """Sums over all rows of loss, weight, gradient and Hessian for every model."""
     m_count, p = beta.shape[1], beta.shape[0]
-    view_of = list(views) if views is not None else [0] * m_count
+    groups = _groups(m_count, views)
+    upper = np.triu_indices(p)
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         g = np.zeros((p, m_count))
-        h = np.zeros((m_count, p, p))
+        h = np.zeros((m_count, len(upper[0])))
         loss = np.zeros(m_count)
         sw = np.zeros(m_count)
-        for pdf in batches:
-            if not len(pdf):
-                continue
-            mats = _design(pdf, x, views)
-            ys = pdf[y].to_numpy().astype(float)
-            ws = np.stack(pdf[w].to_numpy())
-            eta = np.column_stack([mats[view_of[m]] @ beta[:, m] for m in range(m_count)])
-            prob = _sigmoid(eta)
-            loss += (ws * (np.logaddexp(0.0, eta) - ys[:, None] * eta)).sum(0)
-            sw += ws.sum(0)
-            r = ws * (prob - ys[:, None])
-            s = ws * prob * (1 - prob)
-            for m in range(m_count):
-                xs = mats[view_of[m]]
-                g[:, m] += xs.T @ r[:, m]
-                h[m] += (xs * s[:, m:m + 1]).T @ xs
-        yield pd.DataFrame({"sums": [np.concatenate([loss, sw, g.ravel(), h.ravel()]).tobytes()]})
+        for whole in batches:
+            for start in range(0, whole.num_rows, ROWS):
+                batch = whole.slice(start, ROWS)
+                mats = _designs(batch, x, views)
+                ys = batch[y].to_numpy(zero_copy_only=False).astype(float)[:, None]
+                weights = _matrix(batch[w], batch.num_rows)
+                for view, models in groups.items():
+                    xs, ws = mats[view], weights[:, models]
+                    eta = xs @ beta[:, models]
+                    prob = _sigmoid(eta)
+                    loss[models] += (ws * (np.logaddexp(0.0, eta) - ys * eta)).sum(0)
+                    sw[models] += ws.sum(0)
+                    g[:, models] += xs.T @ (ws * (prob - ys))
+                    # The products of two features serve the Hessians of all models.
+                    h[models] += (ws * prob * (1 - prob)).T @ (xs[:, upper[0]] * xs[:, upper[1]])
+        full = np.zeros((m_count, p, p))
+        full[:, upper[0], upper[1]] = full[:, upper[1], upper[0]] = h
+        yield pa.RecordBatch.from_pydict({"sums": [np.concatenate([loss, sw, g.ravel(), full.ravel()]).tobytes()]})
 
     # Partitions add up in a tree of tasks, so the driver receives a few sums at any data size.
-    parts = df.select(x, y, w).mapInPandas(run, "sums binary").rdd
+    parts = df.select(x, y, w).mapInArrow(run, "sums binary").rdd
     sums = parts.map(lambda r: np.frombuffer(r["sums"])).treeReduce(np.add)
     loss, sw, g, h = np.split(sums, np.cumsum([m_count, m_count, p * m_count]))
     return loss, sw, g.reshape(p, m_count), h.reshape(m_count, p, p)
@@ -145,23 +162,25 @@ def confusion_by_model(df: DataFrame, beta: np.ndarray, masks: str, x: str = "x"
     """2 × 2 confusion counts per model over the rows its mask marks,
     shape (models, true, predicted)."""
     m_count = beta.shape[1]
-    view_of = list(views) if views is not None else [0] * m_count
+    groups = _groups(m_count, views)
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         c = np.zeros((m_count, 2, 2))
-        for pdf in batches:
-            if not len(pdf):
-                continue
-            mats = _design(pdf, x, views)
-            ys = pdf[y].to_numpy().astype(int)
-            mk = np.stack(pdf[masks].to_numpy()).astype(bool)
-            for m in range(m_count):
-                pred = (mats[view_of[m]] @ beta[:, m] > 0).astype(int)
-                sel = mk[:, m]
-                np.add.at(c[m], (ys[sel], pred[sel]), 1)
-        yield pd.DataFrame({"c": [c.ravel().tolist()]})
-
-    rows = df.select(x, y, masks).mapInPandas(run, "c array<double>").collect()
+        for whole in batches:
+            for start in range(0, whole.num_rows, ROWS):
+                batch = whole.slice(start, ROWS)
+                mats = _designs(batch, x, views)
+                ys = batch[y].to_numpy(zero_copy_only=False).astype(int)[:, None]
+                marked = _matrix(batch[masks], batch.num_rows).astype(bool)
+                for view, models in groups.items():
+                    pred = mats[view] @ beta[:, models] > 0
+                    for true in (0, 1):
+                        rows = marked[:, models] & (ys == true)
+                        c[models, true, 0] += (rows & ~pred).sum(0)
+                        c[models, true, 1] += (rows & pred).sum(0)
+        yield pa.RecordBatch.from_pydict({"c": [c.ravel().tolist()]})
+
+    rows = df.select(x, y, masks).mapInArrow(run, "c array<double>").collect()
     return np.sum([np.array(r["c"]) for r in rows], axis=0).reshape(m_count, 2, 2)
 
 

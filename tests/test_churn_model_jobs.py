@@ -23,3 +23,16 @@ def test_independent_calls_run_at_a_time_and_keep_their_order(spark):
 
 def test_feature_rows_do_not_read_the_play_events_again(spark, sf0001):
     assert feature_rows(spark, sf0001)[0].inputFiles() == []
+
+
+def test_learning_curve_stores_each_customer_once(spark, sf0001, monkeypatch):
+    fit, sizes = logistic_family.fit_family, []
+
+    def counted(df, *args, **kwargs):
+        sizes.append(df.count())
+        return fit(df, *args, **kwargs)
+
+    monkeypatch.setattr(logistic_family, "fit_family", counted)
+    curve = churn_models.churn_learning_curve(spark, sf0001).orderBy("fraction").collect()
+    assert sizes == [feature_rows(spark, sf0001)[0].count()]
+    assert [r.n_train for r in curve] == sorted({r.n_train for r in curve}) and len(curve) == 6
