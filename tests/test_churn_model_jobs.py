@@ -38,6 +38,20 @@ def test_learning_curve_stores_each_customer_once(spark, sf0001, monkeypatch):
     assert [r.n_train for r in curve] == sorted({r.n_train for r in curve}) and len(curve) == 6
 
 
+def test_kernel_features_are_dealt_over_tasks_by_their_number(spark, sf0001, monkeypatch):
+    project, parts = learners.fourier_features, []
+
+    def counted(df, *args, **kwargs):
+        parts.append(df.rdd.getNumPartitions())
+        return project(df, *args, **kwargs)
+
+    monkeypatch.setattr(learners, "fourier_features", counted)
+    monkeypatch.setattr(churn_models, "WIDE_ROWS", 10)
+    churn_models.churn_rbf_svm(spark, sf0001, n_features=8)
+    train = feature_rows(spark, sf0001)[0].where("split = 'train'").count()
+    assert parts[0] == train // 10
+
+
 def test_wide_rows_of_cross_validation_are_dealt_over_tasks_by_their_number(spark, sf0001, monkeypatch):
     fit, parts = logistic_family.fit_family, []
 
