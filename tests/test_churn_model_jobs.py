@@ -52,6 +52,18 @@ def test_kernel_features_are_dealt_over_tasks_by_their_number(spark, sf0001, mon
     assert parts[0] == train // 10
 
 
+def test_boosting_keeps_the_weighted_rows_of_a_round(spark, sf0001, monkeypatch):
+    fit, kept = DecisionTreeClassifier.fit, []
+
+    def watched(self, df, *args):
+        kept.append(df.is_cached)
+        return fit(self, df, *args)
+
+    monkeypatch.setattr(DecisionTreeClassifier, "fit", watched)
+    learners.adaboost(churn_models._vectors(spark, sf0001)[0], rounds=3, checkpoint_every=2)
+    assert kept and all(kept)
+
+
 def test_wide_rows_of_cross_validation_are_dealt_over_tasks_by_their_number(spark, sf0001, monkeypatch):
     fit, parts = logistic_family.fit_family, []
 
