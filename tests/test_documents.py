@@ -75,3 +75,8 @@ def test_postal_areas(spark):
     pages = [(1, table("<tr><td>X<td>Y<td>Z", "wikitable") + table(cells) + table("<tr><td>Q<td>Q<td>Q")), (2, "<p>none"), (3, None)]
     got = D.read_postal_areas(spark.createDataFrame(pages, "page_id long, html string")).collect()
     assert sorted(map(tuple, got)) == [(1, "M3A", "North & East", "Park woods, North & East, Park woods"), (1, "M3A", "South", "B C")]
+
+
+def test_topic_model_rows_are_stored_without_their_tokens(spark, sf0001):
+    from quarry.plans.documents import _fit_topics
+    assert _fit_topics(spark, sf0001, k=2)[1].columns == ["doc_id", "features"]
