@@ -8,11 +8,14 @@ only built for model fitting.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 #: The default stop words of the cleaned corpus, in alphabetical order.
 STOP_WORDS = ["a", "an", "and", "are", "as", "at", "be", "by", "for", "from", "has", "in", "is",
@@ -56,6 +59,49 @@ def term_frequencies(tokens: DataFrame, doc: str = "doc_id", col: str = "tokens"
         .groupBy(doc, "term").agg(F.count(F.lit(1)).alias("count"))
 
 
+#: Bytes that no token holds: those in a text between tokens become spaces, those outside printable ASCII go.
+_TO_WORDS = bytes(i if chr(i) in "abcdefghijklmnopqrstuvwxyz0123456789" else i + 32 if 65 <= i <= 90 else 32 for i in range(256))
+_DROPPED = bytes([*range(32), 127])
+
+
+def words_of(text: str | None) -> list[bytes]:
+    """What ``clean_tokens`` finds in one text, stop words and single letters included."""
+    return (text or "").encode("ascii", "ignore").translate(_TO_WORDS, _DROPPED).split()
+
+
+def text_term_frequencies(docs: DataFrame, doc: str = "doc_id", text: str = "text") -> DataFrame:
+    """``term_frequencies`` of the clean tokens of texts, counted text by text before rows are made of them."""
+    left_out = {w.encode() for w in STOP_WORDS}
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, 1000):
+                part = batch.slice(start, 1000)
+                at, terms, counts = [], [], []
+                for i, value in enumerate(part.column(text).to_pylist()):
+                    found = {w: n for w, n in Counter(words_of(value)).items() if len(w) > 1 and w not in left_out}
+                    at += [i] * len(found)
+                    terms += found.keys()
+                    counts += found.values()
+                yield pa.RecordBatch.from_arrays([part.column(doc).take(pa.array(at, pa.int32())), pa.array(terms, pa.binary()).cast(pa.string()),
+                                                  pa.array(counts, pa.int64())], [doc, "term", "count"])
+
+    types = docs.select(doc).schema.add("term", "string").add("count", "long")
+    return docs.select(doc, text).mapInArrow(count, types).groupBy(doc, "term").agg(F.sum("count").alias("count"))
+
+
+def term_numbers(docs: DataFrame, terms: Sequence[str], doc: str = "doc_id", text: str = "text", out: str = "features") -> DataFrame:
+    """The position in ``terms`` of each clean token of a text that is among them."""
+    number = {w.encode(): i for i, w in enumerate(terms)}
+
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [[number[w] for w in words_of(value) if w in number] for value in batch.column(text).to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column(doc), pa.array(found, pa.list_(pa.int32()))], [doc, out])
+
+    return docs.select(doc, text).mapInArrow(look_up, docs.select(doc).schema.add(out, T.ArrayType(T.IntegerType())))
+
+
 def vocabulary(tf: DataFrame, n_docs: Column, min_df: int = 2, max_df: float = 0.95,
                max_features: int | None = 1000) -> DataFrame:
     """Terms kept by document frequency, capped by corpus frequency (ties by term),

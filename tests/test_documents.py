@@ -1,5 +1,6 @@
 """Text jobs against reference SQL, and HTML tables from made-up pages."""
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -80,3 +81,28 @@ def test_postal_areas(spark):
 def test_topic_model_rows_are_stored_without_their_tokens(spark, sf0001):
     from quarry.plans.documents import _fit_topics
     assert _fit_topics(spark, sf0001, k=2)[1].columns == ["doc_id", "features"]
+
+
+def test_terms_counted_in_texts_are_the_clean_tokens(spark):
+    # Made-up texts with control characters, capitals and letters beyond ASCII.
+    rows = [(1, "The Cat's\that\x7f, cat-hat a1 x"), (2, ""), (None, "Café KK naïve\nnaïve"), (4, None), (1, "cat_2 Cat")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    plain = tx.term_frequencies(D.tokens(docs))
+    assert sorted(tx.text_term_frequencies(docs).collect(), key=str) == sorted(plain.collect(), key=str)
+    numbers = dict(tx.term_numbers(docs.where("doc_id > 1"), ["cat"]).collect())
+    assert numbers == {2: [], 4: []}
+
+
+def test_topic_shares_settle_in_few_steps(monkeypatch):
+    from quarry.operators import topics
+    rng = np.random.default_rng(0)
+    counts, prior = rng.poisson(1.0, (20, 50)).astype(float), np.full(4, 0.25)
+    terms = np.exp(topics.expected_log(rng.gamma(100, 0.01, (4, 50))))  # topics that hardly differ
+    plain = np.ones((20, 4))
+    for _ in range(20000):
+        theta = np.exp(topics.expected_log(plain))
+        plain = theta * ((counts / (theta @ terms)) @ terms.T) + prior
+    calls, real = [], topics.expected_log
+    monkeypatch.setattr(topics, "expected_log", lambda w: calls.append(1) or real(w))
+    got = topics.infer(counts, np.ones((20, 4)), prior, terms, tolerance=1e-6)
+    assert len(calls) < 400 and np.abs(got - plain).max() < 0.01
