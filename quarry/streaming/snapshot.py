@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from quarry.plans import churn
 from quarry.plans.ingestion import read_target, update_target
-from quarry.session import list_dirs, path_exists, write_marker
+from quarry.session import list_dirs, materialize, path_exists, write_marker
 from quarry.sources.tables import SCHEMAS, Tables
 
 
@@ -45,33 +45,30 @@ def merge_plays(spark: SparkSession, batch: DataFrame, batch_id: int, state: str
     ids.write.mode("errorifexists").parquet(folder)
     new_ids = spark.read.parquet(folder)
     stopped = (F.col("subscription_stopped") == 1).cast("long")
-    latest = batch.groupBy("customer_id").agg(
-        F.max(F.unix_date("date").cast("long") * 2 + stopped).alias("last"))
-    added = new_ids.groupBy("customer_id").agg(F.count(F.lit(1)).alias("added"))
-    delta = latest.join(added, "customer_id", "full").na.fill(0, ["added"])
+    last = F.unix_date("date").cast("long") * 2 + stopped
+    none, one = F.lit(0).cast("long"), F.lit(1).cast("long")
+    changes = batch.select("customer_id", last.alias("last"), none.alias("num_streams")).unionByName(
+        new_ids.select("customer_id", F.lit(None).cast("long").alias("last"), one.alias("num_streams")))
     old = read_target(spark, f"{state}/status")
-    if old is not None:
-        touched = old.join(delta.select("customer_id"), "customer_id", "left_semi")
-        prev = touched.select("customer_id", F.col("last").alias("prev_last"),
-                              F.col("num_streams").alias("prev_n"))
-        delta = delta.join(prev, "customer_id", "left").select(
-            "customer_id", F.greatest("last", "prev_last").alias("last"),
-            (F.col("added") + F.coalesce("prev_n", F.lit(0))).alias("num_streams"))
-    else:
-        delta = delta.select("customer_id", "last", F.col("added").alias("num_streams"))
-    update_target(spark, delta, f"{state}/status", f"b{batch_id}")
+    # One aggregate brings old and new together, so the status of all customers is shuffled once.
+    status = (changes if old is None else changes.unionByName(old)).groupBy("customer_id").agg(
+        F.max("last").alias("last"), F.sum("num_streams").alias("num_streams"))
+    update_target(spark, status, f"{state}/status", f"b{batch_id}", overwrite=True)
     write_marker(spark, f"{folder}/_COMMITTED", str(batch_id))
     write_marker(spark, f"{state}/applied/{batch_id}", str(batch_id))
 
 
-def snapshot_from_state(dims, status: DataFrame) -> DataFrame:
-    subscribers, countries, invoices, invoice_items = dims
+def planned_customers(t: Tables) -> DataFrame:
+    """Every customer with a plan, stored, since each new churn table needs them."""
+    return materialize(churn.customers(t.subscribers, t.countries)
+                       .join(churn.first_plan(t.invoices, t.invoice_items), "customer_id", "inner"))
+
+
+def snapshot_from_state(customers: DataFrame, status: DataFrame) -> DataFrame:
     plays = status.where(F.col("num_streams") > 0).select(
         "customer_id", F.when(F.col("last") % 2 == 1, 0).otherwise(1).cast("int")
         .alias("is_subscriber"), F.col("num_streams").cast("long"))
-    return (churn.customers(subscribers, countries)
-            .join(churn.first_plan(invoices, invoice_items), "customer_id", "inner")
-            .join(plays, "customer_id", "inner").select(*churn.SNAPSHOT_COLUMNS))
+    return customers.join(plays, "customer_id", "inner").select(*churn.SNAPSHOT_COLUMNS)
 
 
 def start(spark: SparkSession, data_dir: str, events_dir: str, state: str, checkpoint: str,
@@ -80,8 +77,7 @@ def start(spark: SparkSession, data_dir: str, events_dir: str, state: str, check
 
     ``files_per_batch`` bounds what one micro-batch reads.
     """
-    t = Tables(spark, data_dir)
-    dims = (t.subscribers, t.countries, t.invoices, t.invoice_items)
+    customers = planned_customers(Tables(spark, data_dir))
     events = (spark.readStream.schema(SCHEMAS["streams"])
               .option("maxFilesPerTrigger", files_per_batch).parquet(events_dir))
 
@@ -89,7 +85,7 @@ def start(spark: SparkSession, data_dir: str, events_dir: str, state: str, check
         merge_plays(spark, batch, batch_id, state)
         status = read_target(spark, f"{state}/status")
         if status is not None:
-            update_target(spark, snapshot_from_state(dims, status), target, f"b{batch_id}",
+            update_target(spark, snapshot_from_state(customers, status), target, f"b{batch_id}",
                           overwrite=True)
 
     return (events.writeStream.foreachBatch(each)

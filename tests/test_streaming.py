@@ -96,3 +96,10 @@ def test_stream_monitor_matches_batch_counts(spark, sf0001):
     assert all(got[d]["predictions"] <= want[d] for d in got)
     assert sum(r["predictions"] for r in got.values()) >= 0.95 * sum(want.values())
     assert lab.count() > 0
+
+
+def test_replay_works_out_the_plans_once(spark, sf0001, monkeypatch):
+    calls, real = [], churn.first_plan
+    monkeypatch.setattr(churn, "first_plan", lambda *tables: calls.append(1) or real(*tables))
+    assert ingestion.replay(spark, sf0001, work_dir(spark, "replay-plans"), stop_after=3) is None
+    assert len(calls) == 1
