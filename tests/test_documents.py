@@ -106,3 +106,11 @@ def test_topic_shares_settle_in_few_steps(monkeypatch):
     monkeypatch.setattr(topics, "expected_log", lambda w: calls.append(1) or real(w))
     got = topics.infer(counts, np.ones((20, 4)), prior, terms, tolerance=1e-6)
     assert len(calls) < 400 and np.abs(got - plain).max() < 0.01
+
+
+def test_principal_plane_of_term_counts(spark):
+    from quarry.operators.topics import principal_plane
+    counts = np.random.default_rng(3).poisson([6.0, 3.0, 1.0, 0.2], (60, 4))
+    rows = spark.createDataFrame([([t for t, n in enumerate(row) for _ in range(n)],) for row in counts.tolist()], "features array<int>")
+    want = np.linalg.eigh(np.cov(counts.T))[1][:, :-3:-1]
+    assert np.allclose(np.abs((principal_plane(rows, 4) * want).sum(axis=0)), 1.0)
