@@ -106,6 +106,16 @@ def test_linked_texts_are_never_gathered_on_the_driver(spark, monkeypatch):
     monkeypatch.setattr(components, "materialize", materialize)
     links = spark.createDataFrame([(i, i + 1) for i in range(1, 20)], "a long, b long")
     assert {r.component for r in components.connected_components(links).collect()} == {1}
+
+
+def test_few_links_are_kept_in_few_partitions(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "40")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    links = session.range(1, 30).selectExpr("id AS a", "id + 1 AS b")
+    found = components.connected_components(links)
+    assert found.rdd.getNumPartitions() <= components.LEAST_TASKS
+    assert {(r.id, r.component) for r in found.collect()} == {(i, 1) for i in range(1, 31)}
     assert any("SortMergeJoin" in p for p in plans) and not any("BroadcastHashJoin" in p for p in plans)
 
 
