@@ -47,6 +47,11 @@ def test_radius_join_finds_pairs_across_cell_edges(spark):
     assert got == {(1, "a"), (2, "b"), (3, "c")}
 
 
+def test_venue_pairs_are_ranked_without_a_shuffle(spark, sf0001):
+    plan = L.listing_venue_radius(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan.split("Join")[0]
+
+
 def test_cluster_profile_adds_up(spark, sf0001):
     got = L.listing_cluster_profile(spark, sf0001).toPandas().set_index("cluster")
     rooms = L.listings_current(spark, sf0001).toPandas()
