@@ -15,8 +15,8 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
-#: Rows that a task takes at once; it bounds the activations of all networks.
-BLOCK = 1024
+#: Rows that a task takes at once; the activations of all networks over them fit in a processor's cache.
+BLOCK = 256
 
 
 @dataclass(frozen=True)
@@ -50,8 +50,9 @@ def forward(weights: Sequence[np.ndarray], x: np.ndarray) -> list[np.ndarray]:
     """Activations of every layer (repeat x row x node); the last one is the prediction."""
     layers = [np.broadcast_to(x, (len(weights[0]), *x.shape))]
     for at in range(0, len(weights), 2):
-        z = layers[-1] @ weights[at] + weights[at + 1]
-        layers.append(np.maximum(z, 0.0) if at + 2 < len(weights) else z)
+        z = layers[-1] @ weights[at]
+        z += weights[at + 1]
+        layers.append(np.maximum(z, 0.0, out=z) if at + 2 < len(weights) else z)
     return layers
 
 
@@ -64,7 +65,9 @@ def gradient(weights: Sequence[np.ndarray], x: np.ndarray, y: np.ndarray, member
     for at in range(len(weights) - 2, -1, -2):
         below = layers[at // 2]
         out = [below.transpose(0, 2, 1) @ slope, slope.sum(axis=1, keepdims=True), *out]
-        slope = (slope @ weights[at].transpose(0, 2, 1)) * (below > 0)
+        if at:  # nothing is learnt below the first layer
+            slope = slope @ weights[at].transpose(0, 2, 1)
+            slope *= below > 0
     return (error ** 2).sum(axis=1), out
 
 

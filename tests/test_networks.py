@@ -29,6 +29,12 @@ def test_gradient_matches_finite_differences(layers):
             assert slope[at] == pytest.approx((moved[0] - moved[1]) / 2e-6, rel=1e-3, abs=1e-5)
 
 
+def test_a_layer_of_fifty_networks_fits_in_a_cache():
+    rows = np.zeros((N.BLOCK, 9))
+    layers = N.forward(N.initial_weights(N.Variant("n", 1, 1), 9, repeats=50, seed=1), rows)
+    assert layers[1].nbytes <= 2 << 20
+
+
 def test_networks_learn_a_bent_line_alike_on_any_partitioning(spark):
     rng = np.random.default_rng(2)
     x = rng.normal(size=(600, 2))
